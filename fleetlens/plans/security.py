@@ -76,18 +76,18 @@ SELECT ip, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS failures,
 FROM failed GROUP BY ip"""
 
 ATTACKED_USER_NAMES_SQL = "WITH" + FAILED_LINES_SQL + """,
-per AS (SELECT CAST(ts AS DATE) AS day, "user", count(*) AS tries FROM failed GROUP BY 1, 2)
+per AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, "user", count(*) AS tries FROM failed GROUP BY 1, 2)
 SELECT day, CAST(rank AS INTEGER) AS rank, "user", tries FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY tries DESC, "user") AS rank
   FROM per) WHERE rank <= 10"""
 
 BASTION_DAILY_SUMMARY_SQL = r"""
 SELECT host,
-       CAST(timezone('UTC', try_strptime(
+       CAST(try_strptime(
            '2026 ' || regexp_extract(value, '^([A-Z][a-z]{2})\s+(\d{1,2})\s+(\d{2}:\d{2}:\d{2})', 1)
            || ' ' || lpad(regexp_extract(value, '^([A-Z][a-z]{2})\s+(\d{1,2})\s+(\d{2}:\d{2}:\d{2})', 2), 2, '0')
            || ' ' || regexp_extract(value, '^([A-Z][a-z]{2})\s+(\d{1,2})\s+(\d{2}:\d{2}:\d{2})', 3),
-           '%Y %b %d %H:%M:%S')) AS DATE) AS day,
+           '%Y %b %d %H:%M:%S') AS DATE) AS day,
        CASE WHEN contains(value, 'Failed password') AND contains(value, 'ssh2') THEN 'failed'
             WHEN contains(value, 'Accepted ') THEN 'accepted'
             WHEN contains(value, 'Connection closed by') OR contains(value, 'Received disconnect from')
