@@ -38,3 +38,10 @@ def latest(df: DataFrame, col: Column | str) -> dt.datetime | None:
     col = F.col(col) if isinstance(col, str) else col
     value = df.agg(F.max(F.unix_micros(col)).alias("m")).first()["m"]
     return from_micros(value) if value is not None else None
+
+
+def earliest(df: DataFrame, col: Column | str) -> dt.datetime | None:
+    """The smallest value of a timestamp column, as one scalar."""
+    col = F.col(col) if isinstance(col, str) else col
+    value = df.agg(F.min(F.unix_micros(col)).alias("m")).first()["m"]
+    return from_micros(value) if value is not None else None
