@@ -4,18 +4,21 @@
 with the same keys: the latest one at or before the left time (backward) or
 the earliest one at or after it (forward).
 
-Plan, per key and time bucket (default one day):
-
-1. the right side is reduced to its last (first) row per (key, bucket);
-2. a small window over those per-bucket summaries gives, for every bucket that
-   holds left rows, the nearest right row of an earlier (later) bucket;
-3. left rows, right rows and that carried-in row are unioned and one window
-   partitioned by (key, bucket) takes the last non-null payload in time order.
-
-The big window is partitioned by (key, bucket), so a host that holds a third
-of all rows is still spread over as many tasks as it has buckets. Only the
-per-bucket summaries are windowed by key alone, and they have one row per
-key and bucket.
+Plan (backward; forward mirrors it), per key and time bucket (default a day):
+
+1. the right side is reduced to its last row per (key, bucket);
+2. every such summary is copied into each later bucket up to the key's next
+   right bucket (``sequence`` + ``explode`` over the small summary), as the
+   row carried into those buckets;
+3. left rows, right rows and carried rows are unioned and one window
+   partitioned by (key, bucket) takes the last non-null payload in time order;
+4. left rows after the key's last right bucket take the key's last right row
+   (one row per key, joined by key).
+
+The left side is read once. The big window is partitioned by (key, bucket),
+so a host holding a third of all rows is still spread over as many tasks as
+it has buckets; only the per-bucket summaries (one row per key and bucket)
+are windowed by key alone.
 """
 
 from __future__ import annotations
@@ -40,52 +43,62 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
     when no right row qualifies. ``inclusive`` decides whether a right row at
     the same instant qualifies. Among right rows at the same instant the one
     with the largest ``tiebreak`` wins (backward) or the smallest (forward).
+    With no ``by`` keys the whole table is one key.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
     forward = direction == "forward"
     tiebreak = tiebreak or []
+    keys = list(by) if by else ["_k"]
+    if not by:
+        left = left.withColumn("_k", F.lit(0))
+        right = right.withColumn("_k", F.lit(0))
 
     rk = F.struct(F.col(right_ts).alias("t"),
                   *[c.alias(f"k{i}") for i, c in enumerate(tiebreak)])
-    r = right.select(*[F.col(k) for k in by],
-                     F.col(right_ts).alias("_ts"),
-                     F.struct(rk.alias("rk"), F.struct(*[e.alias(n) for n, e in payload.items()])
-                              .alias("v")).alias("_hit"))
-    r = r.where(F.col("_ts").isNotNull()).withColumn("_b", _bucket(F.col("_ts"), bucket_seconds))
+    hit = F.struct(rk.alias("rk"), F.struct(*[e.alias(n) for n, e in payload.items()]).alias("v"))
+    r = (right.where(F.col(right_ts).isNotNull())
+         .select(*[F.col(k) for k in keys], F.col(right_ts).alias("_ts"), hit.alias("_hit"))
+         .withColumn("_b", _bucket(F.col("_ts"), bucket_seconds)))
 
     pick = F.min if forward else F.max
-    per_bucket = r.groupBy(*by, "_b").agg(pick("_hit").alias("_hit"))
-
-    lt = F.col(left_ts)
-    lb = (left.select(*[F.col(k) for k in by], _bucket(lt, bucket_seconds).alias("_b"))
-          .where(F.col("_b").isNotNull()).distinct())
-    summary = (lb.withColumn("_side", F.lit(0))
-               .unionByName(per_bucket.withColumn("_side", F.lit(1)), allowMissingColumns=True))
-    b_order = F.col("_b").desc() if forward else F.col("_b").asc()
-    w_carry = (Window.partitionBy(*by).orderBy(b_order, F.col("_side"))
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (summary.withColumn("_carry", F.last("_hit", ignorenulls=True).over(w_carry))
-             .where(F.col("_side") == 0)
-             .select(*by, "_b", F.col("_carry").alias("_hit"))
-             .where(F.col("_hit").isNotNull())
+    per_bucket = r.groupBy(*keys, "_b").agg(pick("_hit").alias("_hit"))
+    order = Window.partitionBy(*keys).orderBy("_b")
+    if forward:
+        # Buckets from the previous right bucket (inclusive) up to this one (exclusive).
+        prev = F.lag("_b").over(order)
+        span = F.when(prev.isNotNull(), F.sequence(prev, F.col("_b") - 1))
+        edge_agg = F.min(F.struct("_b", "_hit"))
+    else:
+        # Buckets after this right bucket up to and including the next one.
+        nxt = F.lead("_b").over(order)
+        span = F.when(nxt.isNotNull(), F.sequence(F.col("_b") + 1, nxt))
+        edge_agg = F.max(F.struct("_b", "_hit"))
+    carry = (per_bucket.select(*keys, "_hit", span.alias("_span"))
+             .where(F.col("_span").isNotNull())
+             .select(*keys, "_hit", F.explode("_span").alias("_b"))
              .withColumn("_ts", F.lit(None).cast("timestamp")))
+    edge = (per_bucket.groupBy(*keys).agg(edge_agg.alias("_e"))
+            .select(*keys, F.col("_e._b").alias("_eb"), F.col("_e._hit").alias("_ehit")))
 
     # Order inside a (key, bucket): carried row first, then by time; at equal
     # time a right row comes before the left row when it qualifies (inclusive).
     right_side, left_side = (0, 1) if inclusive else (2, 1)
+    lt = F.col(left_ts)
     l_rows = (left.withColumn("_ts", lt).withColumn("_b", _bucket(lt, bucket_seconds))
               .withColumn("_side", F.lit(left_side)))
-    r_rows = r.withColumn("_side", F.lit(right_side))
-    c_rows = carry.withColumn("_side", F.lit(-1))
-    allrows = (l_rows.unionByName(r_rows, allowMissingColumns=True)
-               .unionByName(c_rows, allowMissingColumns=True))
+    allrows = (l_rows.unionByName(r.withColumn("_side", F.lit(right_side)),
+                                  allowMissingColumns=True)
+               .unionByName(carry.withColumn("_side", F.lit(-1)), allowMissingColumns=True))
     ts_order = F.col("_ts").desc_nulls_first() if forward else F.col("_ts").asc_nulls_first()
     hit_order = F.col("_hit.rk").desc() if forward else F.col("_hit.rk").asc()
-    w = (Window.partitionBy(*by, "_b").orderBy(ts_order, F.col("_side"), hit_order)
+    w = (Window.partitionBy(*keys, "_b").orderBy(ts_order, F.col("_side"), hit_order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = F.last("_hit", ignorenulls=True).over(w)
-    out = (allrows.withColumn("_found", found)
-           .where(F.col("_side") == left_side)
-           .select(*left.columns, *[F.col("_found.v")[n].alias(n) for n in payload]))
+    found = (allrows.withColumn("_found", F.last("_hit", ignorenulls=True).over(w))
+             .where(F.col("_side") == left_side))
+    beyond = (F.col("_b") < F.col("_eb")) if forward else (F.col("_b") > F.col("_eb"))
+    best = F.coalesce(F.col("_found"), F.when(beyond, F.col("_ehit")))
+    out = (found.join(edge, keys, "left").withColumn("_best", best)
+           .select(*[c for c in left.columns if c != "_k"],
+                   *[F.col("_best.v")[n].alias(n) for n in payload]))
     return out
