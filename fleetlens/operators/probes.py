@@ -2,9 +2,8 @@
 
 A probe row is one attempt of one poll round of one node (host, port).
 Replayed batches repeat rows; copies are equal in (round_id, attempt), so any
-copy serves. Round-level answers never need an explicit de-duplication pass:
-a round's attempts are collected as a set (at most a few per round) inside a
-single aggregation that combines map-side before its one shuffle.
+copy serves. Round-level answers need no separate de-duplication pass: copies
+fold into their attempt inside the round aggregation, which shuffles once.
 """
 
 from __future__ import annotations
@@ -39,24 +38,43 @@ def rounds(probes: DataFrame, policy: DataFrame) -> DataFrame:
     ``counted`` are distinct attempts whose outcome is in the host's counted
     list; the round is due when counted >= need_timeouts. Hosts without a
     policy row are dropped by the (broadcast) inner join.
+
+    Rows are hash-partitioned once by round; the per-attempt step (which folds
+    replayed copies) and the per-round step then both run in that partitioning
+    as code-generated hash aggregates, with no second shuffle.
     """
     pol = small(policy.select("host", "counted", "need_timeouts"))
-    counts = F.array_contains(F.col("counted"), F.col("outcome"))
-    return (probes.join(pol, "host")
-            .groupBy("host", "port", "round_id")
+    counts = F.array_contains(F.col("counted"), F.col("outcome")).cast("int")
+    per_attempt = (probes.join(pol, "host")
+                   .repartition("host", "port", "round_id")
+                   .groupBy("host", "port", "round_id", "attempt")
+                   .agg(F.min("ts").alias("ts"), F.max(counts).alias("_counted"),
+                        F.max("need_timeouts").alias("_need")))
+    return (per_attempt.groupBy("host", "port", "round_id")
             .agg(F.min("ts").alias("round_ts"),
-                 F.size(F.collect_set("attempt")).alias("attempts"),
-                 F.size(F.collect_set(F.when(counts, F.col("attempt")))).alias("counted"),
-                 F.max("need_timeouts").alias("_need"))
+                 F.count(F.lit(1)).cast("int").alias("attempts"),
+                 F.coalesce(F.sum("_counted"), F.lit(0)).cast("int").alias("counted"),
+                 F.max("_need").alias("_need"))
             .withColumn("due", F.col("counted") >= F.col("_need"))
             .drop("_need"))
 
 
-def node_availability_daily(attempts: DataFrame) -> DataFrame:
-    ok = F.col("outcome") == "ok"
-    return (attempts.groupBy("host", "port", F.to_date("ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("ok"),
-                 F.count_distinct("round_id").alias("rounds"))
+def node_availability_daily(probes: DataFrame) -> DataFrame:
+    """Per node and UTC day: attempts, ok attempts, their ratio and rounds.
+
+    One hash partitioning by (node, day) serves the three steps: fold copies
+    into their attempt, attempts into their round, rounds into the day.
+    """
+    ok = (F.col("outcome") == "ok").cast("int")
+    day_key = ["host", "port", "day"]
+    per_attempt = (probes.withColumn("day", F.to_date("ts"))
+                   .repartition(*day_key)
+                   .groupBy(*day_key, "round_id", "attempt").agg(F.max(ok).alias("_ok")))
+    per_round = (per_attempt.groupBy(*day_key, "round_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("_ok").alias("_ok")))
+    return (per_round.groupBy(*day_key)
+            .agg(F.sum("_n").alias("attempts"), F.sum("_ok").alias("ok"),
+                 F.count(F.lit(1)).alias("rounds"))
             .withColumn("ok_ratio", F.col("ok") / F.col("attempts"))
             .select("host", "port", "day", "attempts", "ok", "ok_ratio", "rounds"))
 

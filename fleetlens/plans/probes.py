@@ -128,7 +128,7 @@ def round_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def node_availability_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.node_availability_daily(pr.unique_attempts(Tables(spark, base_dir).probes))
+    return pr.node_availability_daily(Tables(spark, base_dir).probes)
 
 
 def probe_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
