@@ -58,12 +58,61 @@ def shortest_double(x: Column) -> Column:
     return F.when(text.contains("E"), spelled).otherwise(text)
 
 
-def render_line(ts: Column, outcome: Column, error: Column, duration_ms: Column) -> Column:
-    """The newest watcher layout: time, two spaces, level, two spaces, message, duration."""
-    level = F.when(outcome == "ok", "info").otherwise("error")
+# Line layouts of the legacy watchers, oldest first:
+#   a  time, level, message and duration with no separator
+#   b  two spaces after the time, then level+message, a space and the duration
+#   c  single spaces and an "ms" unit after the duration
+#   d  time, two spaces, level, two spaces, message, " response ms: " duration (newest)
+#   e  as d without the duration
+LAYOUTS = ("a", "b", "c", "d", "e")
+
+
+def message(outcome: Column, error: Column) -> Column:
+    """'API check: ok' for ok, else '<outcome> check: <error on one line>'."""
     flat_error = F.coalesce(F.regexp_replace(error, r"\r\n|\r|\n", " "), F.lit(""))
-    message = F.when(outcome == "ok", F.lit("API check: ok")).otherwise(
+    return F.when(outcome == "ok", F.lit("API check: ok")).otherwise(
         F.concat(outcome, F.lit(" check: "), flat_error))
-    tail = F.when(duration_ms.isNotNull(),
-                  F.concat(F.lit(" response ms: "), shortest_double(duration_ms))).otherwise("")
-    return F.concat(log_time(ts), F.lit("  "), level, F.lit("  "), message, tail)
+
+
+def render_line(ts: Column, outcome: Column, error: Column, duration_ms: Column,
+                layout: str = "d") -> Column:
+    """A probe attempt as a watcher log line in one of the layouts (default: newest)."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}")
+    level = F.when(outcome == "ok", "info").otherwise("error")
+    msg = message(outcome, error)
+    dur = shortest_double(duration_ms)
+    has = duration_ms.isNotNull()
+    if layout == "a":
+        head, tail = F.concat(log_time(ts), level, msg), F.when(has, dur)
+    elif layout == "b":
+        head, tail = F.concat(log_time(ts), F.lit("  "), level, msg), F.when(has, F.concat(F.lit(" "), dur))
+    elif layout == "c":
+        head = F.concat_ws(" ", log_time(ts), level, msg)
+        tail = F.when(has, F.concat(F.lit(" "), dur, F.lit("ms")))
+    elif layout == "d":
+        head = F.concat(log_time(ts), F.lit("  "), level, F.lit("  "), msg)
+        tail = F.when(has, F.concat(F.lit(" response ms: "), dur))
+    else:
+        head, tail = F.concat(log_time(ts), F.lit("  "), level, F.lit("  "), msg), F.lit(None)
+    return F.concat(head, F.coalesce(tail, F.lit("")))
+
+
+# Exception classes of the HTTP client, by the outcome a watcher records for
+# them (it tests ReadTimeout, then ConnectionError, then RequestException,
+# then anything else; a response of any status is ok).
+CONNECTION_ERRORS = ("ConnectionError", "ConnectTimeout", "ProxyError", "SSLError")
+REQUEST_EXCEPTIONS = ("RequestException", "Timeout", "HTTPError", "TooManyRedirects",
+                      "URLRequired", "MissingSchema", "InvalidSchema", "InvalidURL",
+                      "InvalidHeader", "ChunkedEncodingError", "ContentDecodingError",
+                      "StreamConsumedError", "RetryError", "UnrewindableBodyError",
+                      "InvalidJSONError")
+
+
+def classify_probe(error_class: Column) -> Column:
+    """Outcome of an attempt from the class name of its exception (null: a response came)."""
+    return (F.when(error_class.isNull(), "ok")
+            .when(error_class == "ReadTimeout", "ReadTimeout")
+            .when(error_class.isin(*CONNECTION_ERRORS), "ConnectionError")
+            .when(error_class.isin(*REQUEST_EXCEPTIONS), "RequestException")
+            .otherwise("Exception"))

@@ -175,10 +175,11 @@ def late_probe_report(probes: DataFrame, limit_seconds: int = 3600) -> DataFrame
             .where(F.col("late_rows") > 0))
 
 
-def render_log(attempts: DataFrame) -> DataFrame:
+def render_log(attempts: DataFrame, layout: str = "d") -> DataFrame:
+    """Probe attempts as watcher log lines (``layout`` as in ``functions.probelog``)."""
     return attempts.select("host", "port", "round_id", "attempt",
                            render_line(F.col("ts"), F.col("outcome"), F.col("error"),
-                                       F.col("duration_ms")).alias("line"))
+                                       F.col("duration_ms"), layout).alias("line"))
 
 
 def attempt_durations(attempts: DataFrame) -> DataFrame:

@@ -157,6 +157,11 @@ def alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.route(alerts(t), t.policy)
 
 
+def alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every routed alert with the subject and body a mailer would send."""
+    return al.alert_messages(alert_feed(spark, base_dir))
+
+
 def append_alerts(routed: DataFrame, path: str) -> None:
     append_partitioned(with_day(routed, "ts"), path, ["day"])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fleetlens.operators import hosts as hs
 from fleetlens.operators import probelog as plog
 from fleetlens.operators import probes as pr
@@ -184,3 +186,42 @@ def test_streaks_need_three_in_a_row(spark):
     df = spark.createDataFrame(rows, "host string, port int, round_id long, round_ts timestamp, due boolean")
     got = sorted((r.first_round_id, r.rounds) for r in pr.timeout_streaks(df).collect())
     assert got == [(0, 3), (7, 4)]
+
+
+def test_every_layout_reads_back(spark):
+    from fleetlens.functions.probelog import LAYOUTS
+    rows = [_probe(1, 1, T0 + dt.timedelta(microseconds=250), "ok"),
+            _probe(1, 2, T0 + sec(6), "ReadTimeout"),
+            ("h", 1, "api", 2, 1, T0 + sec(60), "ConnectionError", None, "refused\\nagain", T0)]
+    attempts = spark.createDataFrame(rows, PROBES).withColumn(
+        "error", F.when(F.col("outcome") == "ReadTimeout", F.lit("Read timed out. (read timeout=5.002)"))
+        .otherwise(F.col("error")))
+    want = {(r.round_id, r.attempt): (r.ts, r.outcome, r.duration_ms) for r in attempts.collect()}
+    for layout in LAYOUTS:
+        lines = pr.render_log(attempts, layout).select(
+            "round_id", "attempt", F.lit("h").alias("host"), F.lit("/log").alias("path"),
+            F.col("line").alias("value"))
+        parsed = plog.parse_probe_log(lines.select("host", "path", "value"))
+        got = {(r.ts, r.outcome, r.duration_ms) for r in parsed.collect()}
+        expect = {(t, o, None if layout == "e" else d) for t, o, d in want.values()}
+        assert got == expect, layout
+
+
+def test_classify_probe(spark):
+    from fleetlens.functions.probelog import classify_probe
+    df = spark.createDataFrame([(None,), ("ReadTimeout",), ("ConnectTimeout",), ("ConnectionError",),
+                                ("TooManyRedirects",), ("ValueError",)], "c string")
+    got = [r.o for r in df.select(classify_probe(F.col("c")).alias("o")).collect()]
+    assert got == ["ok", "ReadTimeout", "ConnectionError", "ConnectionError", "RequestException",
+                   "Exception"]
+
+
+def test_alert_messages(spark):
+    from fleetlens.operators.alerts import alert_messages
+    df = spark.createDataFrame([(T0, "h1", 9000, "restart", "a@example.com"),
+                                (T0, "h2", None, "stale_deploy", "b@example.com")],
+                               "ts timestamp, host string, port int, kind string, recipient string")
+    got = {r.host: (r.subject, r.body) for r in alert_messages(df).collect()}
+    assert got["h1"] == ("h1 warning: restart",
+                         "h1:9000 2026-05-04 11:00:00 restarted after repeated probe failures")
+    assert got["h2"][1].startswith("h2 2026-05-04 11:00:00 deploy flag")
