@@ -1,4 +1,4 @@
-"""Jobs that decide restarts, judge their outcome, and build the alert feed."""
+"""Jobs that decide restarts, assess their outcome, and build the alert feed."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Jobs over bastion auth logs: failed logins, offenders, bans, attacker views.
 
-Reference SQL (DuckDB dialect, tables as views) states what each exact job
+Expected-result SQL (DuckDB dialect, tables as views) states what each exact job
 returns; the tests compare the jobs with it.
 """
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test tables and a DuckDB connection for expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Status, flag, restart, host, session and ingest jobs against their reference SQL."""
+"""Status, flag, restart, host, session and ingest jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_expected_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Probe and round jobs against their reference SQL, plus hand-made rounds."""
+"""Probe and round jobs against their expected-result SQL, plus hand-made rounds."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_expected_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Auth-log jobs against their reference SQL, plus hand-made edge rows."""
+"""Auth-log jobs against their expected-result SQL, plus hand-made edge rows."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_expected_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
 
 
