@@ -61,8 +61,10 @@ def stale_deploy_alerts(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
     isl = _islands(reads)
     per_island = (isl.groupBy("host", "island")
                   .agg(F.min(F.when(~F.col("deploying"), F.col("ts"))).alias("_anchor"),
-                       F.sort_array(F.collect_list(F.when(F.col("deploying"),
-                                                          F.unix_micros("ts")))).alias("_times"),
+                       # A repeated read at the same instant cannot change
+                       # the walk, so copies collapse (map-side) in the set.
+                       F.sort_array(F.collect_set(F.when(F.col("deploying"),
+                                                         F.unix_micros("ts")))).alias("_times"),
                        F.max("_limit_s").alias("_limit_s")))
     limit_us = F.col("_limit_s") * F.lit(1_000_000)
     start = F.coalesce(F.unix_micros("_anchor") + limit_us, F.lit(-(2 ** 62)).cast("long"))

@@ -39,14 +39,14 @@ def rounds(probes: DataFrame, policy: DataFrame) -> DataFrame:
     list; the round is due when counted >= need_timeouts. Hosts without a
     policy row are dropped by the (broadcast) inner join.
 
-    Rows are hash-partitioned once by round; the per-attempt step (which folds
-    replayed copies) and the per-round step then both run in that partitioning
-    as code-generated hash aggregates, with no second shuffle.
+    Copies fold into their attempt, then attempts into their round, as two
+    code-generated hash aggregates. Both combine map-side before their shuffle,
+    so even a batch replayed millions of times (one group of copies holding a
+    large share of all rows) is collapsed inside every task before it moves.
     """
     pol = small(policy.select("host", "counted", "need_timeouts"))
     counts = F.array_contains(F.col("counted"), F.col("outcome")).cast("int")
     per_attempt = (probes.join(pol, "host")
-                   .repartition("host", "port", "round_id")
                    .groupBy("host", "port", "round_id", "attempt")
                    .agg(F.min("ts").alias("ts"), F.max(counts).alias("_counted"),
                         F.max("need_timeouts").alias("_need")))
@@ -62,13 +62,12 @@ def rounds(probes: DataFrame, policy: DataFrame) -> DataFrame:
 def node_availability_daily(probes: DataFrame) -> DataFrame:
     """Per node and UTC day: attempts, ok attempts, their ratio and rounds.
 
-    One hash partitioning by (node, day) serves the three steps: fold copies
-    into their attempt, attempts into their round, rounds into the day.
+    Copies fold into their attempt, attempts into their round and rounds into
+    the day; every step combines map-side, so copies never pile up in a task.
     """
     ok = (F.col("outcome") == "ok").cast("int")
     day_key = ["host", "port", "day"]
     per_attempt = (probes.withColumn("day", F.to_date("ts"))
-                   .repartition(*day_key)
                    .groupBy(*day_key, "round_id", "attempt").agg(F.max(ok).alias("_ok")))
     per_round = (per_attempt.groupBy(*day_key, "round_id")
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("_ok").alias("_ok")))

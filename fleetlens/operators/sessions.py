@@ -18,7 +18,7 @@ from fleetlens.operators.joins import small
 
 STUCK_SECONDS = 60
 INGEST_WINDOW = dt.timedelta(minutes=5)
-HOUR_SECONDS = 3600
+MINUTE_SECONDS = 60
 
 
 def stuck_rows(sessions: DataFrame, older_than_s: int = STUCK_SECONDS) -> DataFrame:
@@ -93,13 +93,14 @@ def ingest_gaps(orders: DataFrame, limit: dt.timedelta = INGEST_WINDOW) -> DataF
     """Consecutive order times further apart than ``limit``.
 
     Every distinct order time looks up the previous distinct time through the
-    bucketed as-of join (hour buckets), so no window orders the whole table.
+    bucketed as-of join (minute buckets), so no window orders the whole table
+    and a burst of orders in one hour is still spread over many tasks.
     """
     times = (orders.where(F.col("created_dt").isNotNull())
              .select(F.col("created_dt").alias("t")).distinct())
     prev = asof_join(times, times.select(F.col("t").alias("p")),
                      [], "t", "p", {"gap_start": F.col("p")}, inclusive=False,
-                     bucket_seconds=HOUR_SECONDS)
+                     bucket_seconds=MINUTE_SECONDS)
     gap_s = seconds_between(F.col("t"), F.col("gap_start"))
     return (prev.where(F.col("gap_start").isNotNull() & (gap_s > limit.total_seconds()))
             .select("gap_start", F.col("t").alias("gap_end"), gap_s.alias("gap_s")))
