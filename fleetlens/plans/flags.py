@@ -90,3 +90,13 @@ def flag_state_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_flag_state(state: DataFrame, path: str) -> None:
     """Replace the state table only for the (host, port) partitions present."""
     overwrite_partitions(state, path, ["host", "port"])
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "stale_deploy_alerts",
+    "deploy_episodes",
+    "deploy_suppressed_rounds",
+    "flag_gated_decisions",
+    "flag_state_load",
+)

@@ -162,3 +162,19 @@ def ingest_counts_5min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return ss.ingest_gaps(Tables(spark, base_dir).ingest_rows)
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "process_listing_parse",
+    "missing_processes",
+    "process_counts",
+    "first_matches_per_listing",
+    "listening_ports",
+    "stuck_sessions",
+    "session_state_counts",
+    "stuck_session_episodes",
+    "ingest_pulse",
+    "ingest_counts_5min",
+    "ingest_gaps",
+)

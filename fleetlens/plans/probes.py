@@ -194,3 +194,23 @@ def probe_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def probe_failure_alerts(attempts: DataFrame) -> DataFrame:
     return pr.probe_failures(attempts).select(
         "ts", "host", "port", F.lit("probe_failure").alias("kind"))
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "probe_table_merge",
+    "round_timeouts",
+    "node_availability_daily",
+    "probe_latency_quantiles",
+    "timeout_streaks",
+    "outcome_mix_hourly",
+    "probe_enrichment",
+    "unregistered_or_unwatched_probes",
+    "probe_kind_assignment",
+    "late_probe_report",
+    "probe_log_render",
+    "probe_durations",
+    "confirmed_down",
+    "probe_log_load",
+    "probe_log_quarantine",
+)

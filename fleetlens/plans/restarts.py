@@ -194,3 +194,16 @@ SELECT host, NULL::INTEGER AS port, problem FROM (
     WHERE saturation IS NULL OR saturation NOT IN ('none', 'active_count', 'pool'))
 UNION ALL
 SELECT host, port, 'no_policy' FROM nodes WHERE host NOT IN (SELECT host FROM policy)"""
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "watchdog_decisions",
+    "restart_outcomes",
+    "restart_rate_daily",
+    "control_probe_pairs",
+    "alert_feed",
+    "alert_messages",
+    "recipient_list",
+    "policy_check",
+)

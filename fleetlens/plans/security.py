@@ -168,3 +168,18 @@ def heavy_hitter_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bastion_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return sec.bastion_daily_summary(Tables(spark, base_dir).auth_log)
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "auth_log_load",
+    "failed_login_counts",
+    "ban_report",
+    "bastion_offenders",
+    "ban_gaps",
+    "attacker_profile",
+    "attacked_user_names",
+    "distinct_attackers_hourly",
+    "heavy_hitter_addresses",
+    "bastion_daily_summary",
+)

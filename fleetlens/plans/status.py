@@ -127,3 +127,14 @@ def last_status_per_node(spark: SparkSession, base_dir: str) -> DataFrame:
     dumps = Tables(spark, base_dir).status_files
     as_of = latest(dumps, "snapshot_ts") or dt.datetime(1970, 1, 1)
     return st.last_status(dumps, as_of)
+
+
+# The (spark, base_dir) jobs of this module, for the command line.
+JOBS = (
+    "pool_status_load",
+    "active_summary",
+    "saturation_score",
+    "status_parse_failures",
+    "pool_utilization_daily",
+    "last_status_per_node",
+)
