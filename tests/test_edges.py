@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -225,3 +226,26 @@ def test_alert_messages(spark):
     assert got["h1"] == ("h1 warning: restart",
                          "h1:9000 2026-05-04 11:00:00 restarted after repeated probe failures")
     assert got["h2"][1].startswith("h2 2026-05-04 11:00:00 deploy flag")
+
+
+def test_merge_upserts_and_replay_writes_nothing(spark):
+    import glob
+    import tempfile
+
+    from fleetlens.plans.probes import merge_probes
+    target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "probes")
+    day2 = T0 + dt.timedelta(days=1)
+    first = spark.createDataFrame([_probe(1, 1, T0, "ok"), _probe(1, 2, T0 + sec(6), "ok"),
+                                   _probe(2, 1, day2, "ok")], PROBES)
+    merge_probes(spark, first, target)
+    files = sorted(glob.glob(f"{target}/day=*/*.parquet"))
+    merge_probes(spark, first, target)
+    assert sorted(glob.glob(f"{target}/day=*/*.parquet")) == files
+    update = spark.createDataFrame([_probe(1, 2, T0 + sec(6), "ReadTimeout"),
+                                    _probe(3, 1, T0 + sec(60), "ok")], PROBES)
+    merge_probes(spark, update, target)
+    got = {(r.round_id, r.attempt): r.outcome for r in spark.read.parquet(target).collect()}
+    assert got == {(1, 1): "ok", (1, 2): "ReadTimeout", (2, 1): "ok", (3, 1): "ok"}
+    # The untouched day keeps its files.
+    assert glob.glob(f"{target}/day=2026-05-05/*.parquet") == [
+        f for f in files if "day=2026-05-05" in f]

@@ -48,7 +48,7 @@ AUTH_TIME_ORDER = (r"try_strptime('2026 ' || regexp_replace(substr(value, 1, 15)
 def _split(src: str, folder: str, parts: int, order: str | None = None) -> list[str]:
     """Cut a table into ``parts`` files in arrival order (row order unless ``order``)."""
     if order:
-        table = duckdb.sql(f"SELECT * FROM read_parquet('{src}') ORDER BY {order}").fetch_arrow_table()
+        table = duckdb.sql(f"SELECT * FROM read_parquet('{src}') ORDER BY {order}").to_arrow_table()
     else:
         table = pq.read_table(src)
     step = -(-table.num_rows // parts)
