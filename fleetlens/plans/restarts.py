@@ -120,7 +120,7 @@ def restart_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     summary = rs.restart_summary(t.restart_attempts)
     rec = rs.recovery(summary.select("restart_id", "host", "port", "restart_ts"),
-                      pr.unique_attempts(t.probes))
+                      t.probes)
     return (summary.join(rec.select("restart_id", "ok_probes", "recovered"), "restart_id")
             .select("restart_id", "host", "port", "restart_ts", "attempts_used", "gave_up",
                     "ok_probes", "recovered"))

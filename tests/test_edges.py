@@ -112,6 +112,7 @@ def test_recovery_counts_first_four(spark):
     probes = [_probe(100 + i, 1, T0 + sec(10 * (i + 1)), o) for i, o in enumerate(outs)]
     probes += [_probe(200, 1, T0 + sec(1000), "ok")]          # at the next restart: still 10's
     probes += [_probe(201 + i, 1, T0 + sec(1100 + i), o) for i, o in enumerate(["ok", "x", "ok"])]
+    probes += [probes[1]]  # a replayed copy must not count twice
     df = spark.createDataFrame(probes, PROBES)
     got = {r.restart_id: (r.ok_probes, r.recovered) for r in rs.recovery(restarts, df).collect()}
     assert got == {10: (1, False), 11: (2, True), 12: (0, False), 13: (0, False)}
