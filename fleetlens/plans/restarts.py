@@ -133,9 +133,10 @@ def restart_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def control_probe_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """A control probe of another watched node of the host beside every restart request."""
     t = Tables(spark, base_dir)
-    attempts = pr.unique_attempts(t.probes)
-    requests = pr.rounds(pr.watched_probes(attempts, t.nodes), t.policy).where(F.col("due"))
-    return rs.control_probe_pairs(requests, attempts, t.nodes, t.policy)
+    # Rounds fold copies themselves; the control side folds them after keeping
+    # only hosts that ask for control probes.
+    requests = pr.rounds(pr.watched_probes(t.probes, t.nodes), t.policy).where(F.col("due"))
+    return rs.control_probe_pairs(requests, t.probes, t.nodes, t.policy)
 
 
 def alerts(t: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,10 +173,15 @@ def test_control_probe_is_first_probe_of_another_node(spark, sf_dir):
     rows = pairs.collect()
     assert rows
     con = duck(sf_dir)
-    for r in rows[:25]:
-        want = con.execute(f"""WITH {probes.ATTEMPTS_SQL}
-            SELECT min(a.ts) FROM attempts a JOIN nodes n ON n.host = a.host AND n.port = a.port
-            WHERE n.watched AND a.host = ? AND a.port <> ? AND a.ts >= ?""",
-                           [r.host, r.port, r.round_ts.replace(tzinfo=dt.timezone.utc)]).fetchone()[0]
-        want = want.astimezone(dt.timezone.utc).replace(tzinfo=None) if want else None
-        assert r.control_ts == want
+    got = pd.DataFrame([(r.round_id, r.host, r.port, r.round_ts, r.control_ts) for r in rows],
+                       columns=["round_id", "host", "port", "round_ts", "control_ts"]
+                       ).astype({"round_ts": "datetime64[us]", "control_ts": "datetime64[us]"})
+    con.register("got", got)
+    wrong = con.execute(f"""WITH {probes.ATTEMPTS_SQL}
+        SELECT g.round_id FROM got g
+        WHERE g.control_ts IS DISTINCT FROM (
+          SELECT min(timezone('UTC', a.ts)) FROM attempts a
+          JOIN nodes n ON n.host = a.host AND n.port = a.port
+          WHERE n.watched AND a.host = g.host AND a.port <> g.port
+            AND timezone('UTC', a.ts) >= g.round_ts)""").fetchall()
+    assert wrong == [] and got["control_ts"].notna().any()
