@@ -78,13 +78,16 @@ def node_availability_daily(probes: DataFrame) -> DataFrame:
             .select("host", "port", "day", "attempts", "ok", "ok_ratio", "rounds"))
 
 
-def latency_quantiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def latency_quantiles(probe_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95 of successful durations per node and hour.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error at
     most n/accuracy), so a busy node-hour costs no more memory than a quiet one.
+    ``probe_rows`` may hold copies: they are equal, so successful rows are kept
+    first (the filter reaches the scan) and only those are folded.
     """
-    ok = attempts.where((F.col("outcome") == "ok") & F.col("duration_ms").isNotNull())
+    ok = unique_attempts(probe_rows.where((F.col("outcome") == "ok")
+                                          & F.col("duration_ms").isNotNull()))
     q = F.percentile_approx("duration_ms", [0.5, 0.95], accuracy)
     return (ok.groupBy("host", "port", hour_start(F.col("ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

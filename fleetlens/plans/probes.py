@@ -132,7 +132,7 @@ def node_availability_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def probe_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.latency_quantiles(pr.unique_attempts(Tables(spark, base_dir).probes))
+    return pr.latency_quantiles(Tables(spark, base_dir).probes)
 
 
 def timeout_streaks(spark: SparkSession, base_dir: str, min_rounds: int = 3) -> DataFrame:
