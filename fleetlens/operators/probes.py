@@ -130,8 +130,14 @@ def enrich(attempts: DataFrame, nodes: DataFrame) -> DataFrame:
                     "name", "path", "log_path", "probe_kind"))
 
 
-def registry_drift(attempts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Probed nodes missing from the registry or marked not watched."""
+def registry_drift(probe_rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Probed nodes missing from the registry or marked not watched.
+
+    Probes of watched registry nodes are dropped first (broadcast anti join);
+    copies are equal, so only the remaining rows are folded into attempts.
+    """
+    watched = small(nodes.where(F.col("watched")).select(*NODE_KEY).distinct())
+    attempts = unique_attempts(probe_rows.join(watched, NODE_KEY, "left_anti"))
     per_node = (attempts.groupBy(*NODE_KEY)
                 .agg(F.count(F.lit(1)).alias("attempts"), F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts")))
@@ -157,12 +163,16 @@ def expected_check(nodes: DataFrame) -> DataFrame:
             .select("host", "port", expected.alias("expected")))
 
 
-def probe_kind_assignment(attempts: DataFrame, nodes: DataFrame) -> DataFrame:
+def probe_kind_assignment(probe_rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per watched node, its expected check and how many attempts used another one.
+
+    Mismatching rows are kept first (broadcast join on the node); copies are
+    equal, so only those rows are folded into attempts.
+    """
     exp = expected_check(nodes)
-    per_kind = attempts.groupBy("host", "port", "check_kind").agg(F.count(F.lit(1)).alias("_n"))
-    mism = (per_kind.join(small(exp), NODE_KEY)
-            .where(F.col("check_kind") != F.col("expected"))
-            .groupBy(*NODE_KEY).agg(F.sum("_n").alias("mismatched")))
+    wrong = (probe_rows.join(small(exp), NODE_KEY)
+             .where(F.col("check_kind") != F.col("expected")))
+    mism = unique_attempts(wrong).groupBy(*NODE_KEY).agg(F.count(F.lit(1)).alias("mismatched"))
     return (exp.join(mism, NODE_KEY, "left")
             .select("host", "port", "expected",
                     F.coalesce(F.col("mismatched"), F.lit(0)).cast("long").alias("mismatched")))

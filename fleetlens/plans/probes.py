@@ -151,12 +151,12 @@ def probe_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unregistered_or_unwatched_probes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return pr.registry_drift(pr.unique_attempts(t.probes), t.nodes)
+    return pr.registry_drift(t.probes, t.nodes)
 
 
 def probe_kind_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return pr.probe_kind_assignment(pr.unique_attempts(t.probes), t.nodes)
+    return pr.probe_kind_assignment(t.probes, t.nodes)
 
 
 def late_probe_report(spark: SparkSession, base_dir: str, limit_seconds: int = 3600) -> DataFrame:
