@@ -217,7 +217,8 @@ def confirmed_down(probes: DataFrame) -> DataFrame:
     Copies of an attempt are equal, so max() over them is the attempt's value
     and no separate de-duplication is needed.
     """
-    tcp = probes.where(F.col("check_kind") == "tcp")
+    # Only the first two attempts matter; the filter reaches the scan.
+    tcp = probes.where((F.col("check_kind") == "tcp") & F.col("attempt").isin(1, 2))
     a1, a2 = F.col("attempt") == 1, F.col("attempt") == 2
     return (tcp.groupBy("host", "port", "round_id")
             .agg(F.max(F.when(a2, F.col("ts"))).alias("ts"),
