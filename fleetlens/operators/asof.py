@@ -57,7 +57,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
     rk = F.struct(F.col(right_ts).alias("t"),
                   *[c.alias(f"k{i}") for i, c in enumerate(tiebreak)])
     hit = F.struct(rk.alias("rk"), F.struct(*[e.alias(n) for n, e in payload.items()]).alias("v"))
-    r = (right.where(F.col(right_ts).isNotNull())
+    # Right rows with a null key never match (key equality), so they are dropped.
+    r_ok = F.col(right_ts).isNotNull()
+    for k in keys:
+        r_ok = r_ok & F.col(k).isNotNull()
+    r = (right.where(r_ok)
          .select(*[F.col(k) for k in keys], F.col(right_ts).alias("_ts"), hit.alias("_hit"))
          .withColumn("_b", _bucket(F.col("_ts"), bucket_seconds)))
 

@@ -59,3 +59,19 @@ def test_without_keys(spark):
                     bucket_seconds=3600)
     assert {r.lid: r.rid for r in got.collect()} == _brute(
         [(a, "x", c) for a, _, c in left], right, False, False)
+
+
+@pytest.mark.parametrize("forward", [False, True], ids=["backward", "forward"])
+def test_null_keys_never_match(spark, forward):
+    # Keys compare with equality, so a null key on either side finds nothing,
+    # even when the other side has a null key close in time.
+    left = spark.createDataFrame(
+        [(1, None, T0 + dt.timedelta(hours=5)), (2, "a", T0 + dt.timedelta(hours=5))],
+        "lid int, k string, ts timestamp")
+    right = spark.createDataFrame(
+        [(10, None, T0 + dt.timedelta(hours=4 if not forward else 6)),
+         (11, "a", T0 + dt.timedelta(hours=4 if not forward else 6))],
+        "rid int, k string, ts timestamp")
+    out = asof_join(left, right.withColumnRenamed("ts", "rts"), ["k"], "ts", "rts",
+                    {"rid": F.col("rid")}, direction="forward" if forward else "backward")
+    assert {r.lid: r.rid for r in out.collect()} == {1: None, 2: 11}
