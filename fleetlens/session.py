@@ -30,8 +30,6 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
         builder = builder.master(master)
     conf = dict(JOB_CONF)
     conf.setdefault("spark.ui.enabled", "false")
-    # Let Spark delete the checkpoint files it wrote once nothing refers to them.
-    conf.setdefault("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
