@@ -26,7 +26,7 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     bits = ["a", "B", "é", "don't", "'s", ".", ",", " ", "  ", "\n", "\t", " ", "\x1c", "́", "²", "3", "_", "!", "ﬁ", "Σ", "漢",
             "　", "<|endoftext|>", "\x00"]
 
-    @settings(max_examples=400, deadline=None)
+    @settings(max_examples=3000, deadline=None)
     @given(st.lists(st.sampled_from(bits), max_size=12).map("".join))
     def check(text):
         assert encode.ids(text) == plain(text)
