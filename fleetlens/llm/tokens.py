@@ -5,17 +5,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Cuts before white space, and between a word and the comma or full stop that
-# ends it. No tokenizer that splits texts at white space and between letters and
-# punctuation joins ids across such a cut.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode White_Space
-_PIECES = re.compile(rf"[{_SPACE}]?[^\W_]++(?=[.,](?:[{_SPACE}]|\Z))|[.,](?=[{_SPACE}]|\Z)"
-                     rf"|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Texts are cut before spaces. No tokenizer that splits texts at white space joins
+# ids across such a cut, unless the space lies inside a longer run of white space;
+# texts with such runs are cut before the runs only.
+_INSIDE = re.compile(f"[{_SPACE}] [{_SPACE}]")
+_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+# Nor does one that splits between letters and punctuation join ids across that cut.
+_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 #: Characters of a text that are taken apart at once.
 _SPAN = 1 << 20
 
@@ -26,10 +28,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Ids of texts, remembering the ids of the words seen before.
+    """Ids of texts, remembering the ids of the pieces seen before.
 
-    Words repeat, so most are looked up and only new ones go to the tokenizer.
-    At ``capacity`` remembered words it starts afresh.
+    Pieces repeat, so most are looked up and only new ones go to the tokenizer.
+    At ``capacity`` remembered pieces (about 200 bytes each) it starts afresh.
     """
 
     def __init__(self, path: str, capacity: int = 400_000):
@@ -37,18 +39,39 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.capacity = capacity
-        self.known: dict[str, bytes] = {}
+        #: By what stands before the pieces: nothing or a space.
+        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+
+    def _new(self, lead: str, pieces: set[str]) -> dict[str, bytes]:
+        known = self.known[lead]
+        cut = {p: m.groups() for p in pieces if (m := _MARKS.fullmatch(p))}
+        wanted = list({lead + w for p in pieces for w in (cut[p][:1] if p in cut else (p,)) if w not in known}
+                      | {marks for _, marks in cut.values() if marks not in self.known[""]})
+        ids = {w: array("I", e.ids).tobytes()
+               for w, e in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False))}
+        out = {p: ids[lead + p] for p in pieces if p not in cut}
+        for piece, (word, marks) in cut.items():
+            for before, w in ((lead, word), ("", marks)):
+                if before + w in ids:
+                    self.known[before][w] = ids[before + w]
+            out[piece] = self.known[lead][word] + self.known[""][marks]
+        return out
+
+    def _join(self, lead: str, pieces: list[str]) -> bytes:
+        found = list(map(self.known[lead].get, pieces))
+        if None in found:
+            if sum(map(len, self.known.values())) > self.capacity:
+                self.known = {"": {}, " ": {}}
+            new = self._new(lead, {p for p, ids in zip(pieces, found) if ids is None})
+            self.known[lead].update((p, ids) for p, ids in new.items() if len(p) <= 64)
+            found = [new[p] if ids is None else ids for p, ids in zip(pieces, found)]
+        return b"".join(found)
 
     def _encode(self, text: str) -> bytes:
-        pieces = _PIECES.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > self.capacity:
-                self.known = {}
-                new = list(set(pieces))
-            ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in ids)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        if _INSIDE.search(text):
+            return self._join("", _PIECES.findall(text))
+        first, *rest = text.split(" ")
+        return self._join("", [first]) + self._join(" ", rest)
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
