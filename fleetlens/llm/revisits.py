@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored
 from fleetlens.operators.asof import asof_join
 
 #: Header fields that describe the stored body or one connection; a revisit never changes them.
@@ -83,14 +82,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def with_bodies(resolved: DataFrame, captures: DataFrame) -> DataFrame:
     """``resolved`` with the ``body`` of the record each row stands for; null where there is none."""
-    bodies = captures.where("warc_type = 'response' and status = 200").select(F.col("record_id").alias("body_of"), "body")
-    return resolved.join(bodies.dropDuplicates(["body_of"]), "body_of", "left")
+    bodies = captures.where("warc_type = 'response' and status = 200").select(F.col("record_id").alias("_of"), "body")
+    # Rows that stand for nothing look for themselves, so they don't meet in one task.
+    return (resolved.withColumn("_of", F.coalesce("body_of", "record_id")).join(bodies.dropDuplicates(["_of"]), "_of", "left")
+            .select(*resolved.columns, F.when(F.col("body_of").isNotNull(), F.col("body")).alias("body")))
 
 
 def revisit_report(captures: DataFrame) -> DataFrame:
     """Every revisit with its outcome, current headers as text, and the size and checksum of the body."""
-    resolved = stored(resolve_revisits(captures), "revisits")
     lines = F.transform("fields", lambda f: F.concat_ws(": ", f["name"], f["value"]))
-    return with_bodies(resolved, captures).select(
+    return with_bodies(resolve_revisits(captures), captures).select(
         "record_id", "canonical", "captured_at", "outcome", "body_of", F.array_join(lines, "\n").alias("headers"),
         F.octet_length("body").cast("long").alias("body_bytes"), F.crc32(F.col("body").cast("binary")).alias("body_crc32"))
