@@ -73,12 +73,14 @@ def balanced_partitions(x: np.ndarray, graph: np.ndarray, parts: int, rounds: in
 
 @dataclass
 class Router:
-    """Scores the partitions for a vector; ``probes`` of them are searched."""
+    """Scores the partitions for a vector; ``probes`` of them are searched. Without weights there is one."""
 
     weights: list[np.ndarray]
     probes: int
 
     def scores(self, x: np.ndarray) -> np.ndarray:
+        if not self.weights:
+            return np.zeros((len(x), 1))
         a, b, c, d = self.weights
         return np.maximum(x @ a + b, 0) @ c + d
 
@@ -105,7 +107,7 @@ def _train(x: np.ndarray, shares: np.ndarray, hidden: int = 64, steps: int = 150
 def learn_router(x: np.ndarray, parts: int = PARTITIONS, neighbours: int = NEIGHBOURS, cover: float = COVER) -> Router:
     """Fit on unit vectors; ``parts`` is a power of two. Few vectors make one partition."""
     if len(x) < 20 * parts:
-        return Router([np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], 1)
+        return Router([], 1)
     graph = neighbour_graph(x, neighbours)
     part = balanced_partitions(x, graph, parts)
     shares = np.zeros((len(x), parts))
@@ -146,10 +148,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     rows that repeat are found as often as they occur; a repeated query
     searches once, with the smallest of its vectors.
     """
-    spark = vectors.sparkSession
     rows = stored(usable(vectors), "vectors")
-    asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    router = learn_router(sample(rows, FIT_ROWS))
+    drawn = sample(rows, FIT_ROWS)
+    asked = usable(queries, drawn.shape[1]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    router = learn_router(drawn)
     kind = rows.schema["embedding"].dataType.simpleString()
 
     def place(probes: int):

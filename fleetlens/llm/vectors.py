@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, size: int | None = None) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows whose cosine is defined.
 
     Null or zero vectors, ones that hold null, NaN or infinite components, ones
@@ -17,8 +17,10 @@ def usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull()
         & F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
         & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return sound.where(F.size("embedding") == (lengths["size"] if lengths else 0))
+    if size is None:
+        most = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        size = most["size"] if most else 0
+    return sound.where(F.size("embedding") == size)
 
 
 def matrix(column) -> np.ndarray:
