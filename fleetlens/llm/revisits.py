@@ -91,6 +91,9 @@ def with_bodies(resolved: DataFrame, captures: DataFrame) -> DataFrame:
 def revisit_report(captures: DataFrame) -> DataFrame:
     """Every revisit with its outcome, current headers as text, and the size and checksum of the body."""
     lines = F.transform("fields", lambda f: F.concat_ws(": ", f["name"], f["value"]))
-    return with_bodies(resolve_revisits(captures), captures).select(
+    # Bodies are measured where they lie, so that only their figures move.
+    measured = captures.withColumn("body", F.struct(F.octet_length("body").cast("long").alias("bytes"),
+                                                    F.crc32(F.col("body").cast("binary")).alias("crc32")))
+    return with_bodies(resolve_revisits(captures), measured).select(
         "record_id", "canonical", "captured_at", "outcome", "body_of", F.array_join(lines, "\n").alias("headers"),
-        F.octet_length("body").cast("long").alias("body_bytes"), F.crc32(F.col("body").cast("binary")).alias("body_crc32"))
+        F.col("body.bytes").alias("body_bytes"), F.col("body.crc32").alias("body_crc32"))
