@@ -19,7 +19,7 @@ def probe_days(probes: DataFrame, policy: DataFrame) -> DataFrame:
     a policy row keep their rounds and have none due.
     """
     pol = small(policy.select("host", "counted", "need_timeouts"))
-    counts = F.coalesce(F.array_contains(F.col("counted"), F.col("outcome")), F.lit(False))
+    counts = F.coalesce(F.array_contains(F.col("counted"), F.col("outcome")) & (F.col("outcome") != "ok"), F.lit(False))
     per_attempt = (probes.join(pol, "host", "left")
                    .groupBy("host", "port", "round_id", "attempt")
                    .agg(F.min("ts").alias("ts"),

@@ -45,7 +45,7 @@ def rounds(probes: DataFrame, policy: DataFrame) -> DataFrame:
     large share of all rows) is collapsed inside every task before it moves.
     """
     pol = small(policy.select("host", "counted", "need_timeouts"))
-    counts = F.array_contains(F.col("counted"), F.col("outcome")).cast("int")
+    counts = (F.array_contains(F.col("counted"), F.col("outcome")) & (F.col("outcome") != "ok")).cast("int")
     per_attempt = (probes.join(pol, "host")
                    .groupBy("host", "port", "round_id", "attempt")
                    .agg(F.min("ts").alias("ts"), F.max(counts).alias("_counted"),

@@ -15,7 +15,7 @@ HOST_HEALTH_DAILY_SQL = """
 WITH att AS (
   SELECT pr.host, pr.port, pr.round_id, pr.attempt, min(pr.ts) AS ts,
          max(CASE WHEN pr.outcome = 'ok' THEN 1 ELSE 0 END) AS ok,
-         max(CASE WHEN coalesce(list_contains(po.counted, pr.outcome), false) THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN coalesce(list_contains(po.counted, pr.outcome) AND pr.outcome <> 'ok', false) THEN 1 ELSE 0 END) AS c,
          max(po.need_timeouts) AS need
   FROM probes pr LEFT JOIN policy po ON po.host = pr.host
   GROUP BY pr.host, pr.port, pr.round_id, pr.attempt),

@@ -9,7 +9,7 @@ from fleetlens.operators import probelog as plog
 from fleetlens.operators import probes as pr
 from fleetlens.plans.common import Tables
 from fleetlens.session import fresh_path
-from fleetlens.sources.sinks import append_partitioned, merge_into, with_day
+from fleetlens.sources.sinks import merge_into, write_batch, with_day
 
 # Probe attempts once each (copies are equal in round_id, attempt).
 ATTEMPTS_SQL = "attempts AS (SELECT DISTINCT ON (round_id, attempt) * FROM probes)"
@@ -19,8 +19,8 @@ SELECT DISTINCT ON (round_id, attempt) *, CAST(timezone('UTC', ts) AS DATE) AS d
 
 ROUNDS_SQL = """rounds AS (
   SELECT a.host, a.port, a.round_id, min(a.ts) AS round_ts, count(*)::INTEGER AS attempts,
-         (count(*) FILTER (WHERE list_contains(p.counted, a.outcome)))::INTEGER AS counted,
-         count(*) FILTER (WHERE list_contains(p.counted, a.outcome)) >= p.need_timeouts AS due
+         (count(*) FILTER (WHERE list_contains(p.counted, a.outcome) AND a.outcome <> 'ok'))::INTEGER AS counted,
+         count(*) FILTER (WHERE list_contains(p.counted, a.outcome) AND a.outcome <> 'ok') >= p.need_timeouts AS due
   FROM attempts a JOIN policy p USING (host)
   GROUP BY a.host, a.port, a.round_id, p.need_timeouts)"""
 
@@ -180,11 +180,11 @@ def probe_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return plog.parse_probe_log(Tables(spark, base_dir).probe_log)
 
 
-def store_probe_log(lines: DataFrame, rows_path: str, quarantine_path: str) -> None:
-    """Parsed probe rows by host and day; other nonempty lines to quarantine."""
+def store_probe_log(lines: DataFrame, rows_path: str, quarantine_path: str, batch: str) -> None:
+    """Parsed probe rows by host and day; other nonempty lines to quarantine. A batch can be stored again."""
     rows = with_day(plog.parse_probe_log(lines), "ts")
-    append_partitioned(rows, rows_path, ["host", "day"])
-    plog.quarantine(lines).write.mode("append").parquet(quarantine_path)
+    write_batch(rows, rows_path, ["host", "day"], batch)
+    write_batch(plog.quarantine(lines), quarantine_path, [], batch)
 
 
 def probe_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

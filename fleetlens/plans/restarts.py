@@ -9,10 +9,11 @@ from fleetlens.operators import alerts as al
 from fleetlens.operators import flags as fl
 from fleetlens.operators import probes as pr
 from fleetlens.operators import restarts as rs
+from fleetlens.operators import status as st
 from fleetlens.plans.common import Tables
 from fleetlens.plans.status import ACTIVE_VALUES_SQL
 from fleetlens.functions.status import POOL_BLOCK
-from fleetlens.sources.sinks import append_partitioned, with_day
+from fleetlens.sources.sinks import with_day, write_batch
 
 _DUMP_ACTIVE = ACTIVE_VALUES_SQL.replace("string_split(value,", "string_split(coalesce(dump, ''),")
 
@@ -23,7 +24,7 @@ WITH attempts AS (
                               AND n.watched)),
 rounds AS (
   SELECT a.host, a.port, a.round_id, min(a.ts) AS round_ts,
-         count(*) FILTER (WHERE list_contains(p.counted, a.outcome)) AS counted,
+         count(*) FILTER (WHERE list_contains(p.counted, a.outcome) AND a.outcome <> 'ok') AS counted,
          any_value(p.need_timeouts) AS need, any_value(p.deploy_gate) AS deploy_gate,
          any_value(p.saturation) AS saturation, any_value(p.threshold) AS threshold,
          any_value(p.factor) AS factor
@@ -111,9 +112,9 @@ def watchdog_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return decisions(Tables(spark, base_dir))
 
 
-def write_decisions(decided: DataFrame, path: str) -> None:
-    """Append decisions to a table partitioned by the UTC day of the round."""
-    append_partitioned(with_day(decided, "round_ts"), path, ["day"])
+def write_decisions(decided: DataFrame, path: str, batch: str) -> None:
+    """Store the decisions of one run in a table partitioned by the UTC day of the round."""
+    write_batch(with_day(decided, "round_ts"), path, ["day"], batch)
 
 
 def restart_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,8 +166,37 @@ def alert_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.alert_messages(alert_feed(spark, base_dir))
 
 
-def append_alerts(routed: DataFrame, path: str) -> None:
-    append_partitioned(with_day(routed, "ts"), path, ["day"])
+def write_alerts(routed: DataFrame, path: str, batch: str) -> None:
+    """Store the routed alerts of one run in a table partitioned by UTC day."""
+    write_batch(with_day(routed, "ts"), path, ["day"], batch)
+
+
+RESTART_VERIFICATION_SQL = r"""
+WITH tries AS (SELECT DISTINCT ON (restart_id, attempt) restart_id, attempt, host, port, ts FROM restart_attempts),
+seen AS (
+  SELECT t.restart_id, t.attempt, l.phase, l.taken_at,
+         coalesce(f[6] = 'LISTEN' AND regexp_extract(f[4], '[^:]*$') = t.port::VARCHAR, false) AS shown
+  FROM tries t JOIN (SELECT *, regexp_split_to_array(trim(value, E' \t'), '\s+') AS f FROM restart_listings) l
+    ON l.restart_id = t.restart_id AND l.attempt = t.attempt AND l.taken_at > t.ts)
+SELECT t.restart_id, t.attempt, any_value(t.host) AS host, any_value(t.port) AS port, any_value(t.ts) AS ts,
+       NOT bool_or(s.shown) FILTER (WHERE s.phase = 'stop') AS freed,
+       bool_or(s.shown) FILTER (WHERE s.phase = 'start') AS listening,
+       (epoch_us(max(s.taken_at) FILTER (WHERE s.phase = 'start')) - epoch_us(any_value(t.ts))) / 1e6 AS delay_s
+FROM tries t LEFT JOIN seen s ON s.restart_id = t.restart_id AND s.attempt = t.attempt
+GROUP BY t.restart_id, t.attempt"""
+
+
+def restart_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per restart attempt, whether the port was freed and was listening again."""
+    t = Tables(spark, base_dir)
+    return rs.restart_verification(t.restart_attempts, t.restart_listings)
+
+
+def service_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queue, start and thread-pool alerts of watched nodes, routed to their recipients."""
+    t = Tables(spark, base_dir)
+    return al.service_alerts(pr.confirmed_down(t.probes), rs.restart_verification(t.restart_attempts, t.restart_listings),
+                             pr.rounds(t.probes, t.policy), st.active_summary(t.status_files, t.policy), t.nodes, t.policy)
 
 
 def recipient_list(spark: SparkSession, base_dir: str) -> DataFrame:

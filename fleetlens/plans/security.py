@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import security as sec
 from fleetlens.plans.common import Tables, latest
-from fleetlens.sources.sinks import append_partitioned, overwrite_partitions, with_day
+from fleetlens.sources.sinks import with_day, write_batch
 
 # Failed SSH password lines with their UTC time (year 2026) and address.
 FAILED_LINES_SQL = r"""
@@ -102,9 +102,9 @@ def auth_log_load(spark: SparkSession, base_dir: str, year: int = sec.DEFAULT_YE
     return sec.failed_logins(Tables(spark, base_dir).auth_log, year)
 
 
-def write_failed_logins(failed: DataFrame, path: str) -> None:
-    """Store the failed-login table partitioned by day (reruns replace their days)."""
-    overwrite_partitions(with_day(failed, "ts"), path, ["day"])
+def write_failed_logins(failed: DataFrame, path: str, batch: str) -> None:
+    """Store the failed logins of one batch of log lines, partitioned by day."""
+    write_batch(with_day(failed, "ts"), path, ["day"], batch)
 
 
 def failed_login_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,11 +134,10 @@ def ban_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ban_report_at(spark, base_dir, hour + dt.timedelta(minutes=10))
 
 
-def record_ban_scan(report: DataFrame, log_path: str, new_bans_path: str) -> None:
-    """A log row for every offender, banned or not; new bans to their own table."""
-    append_partitioned(report.withColumn("day", F.to_date("hour_start")), log_path, ["day"])
-    (report.where(F.col("new_ban")).select("ip", "hour_start", "failures")
-     .write.mode("append").parquet(new_bans_path))
+def record_ban_scan(report: DataFrame, log_path: str, new_bans_path: str, batch: str) -> None:
+    """A log row for every offender of a scan, banned or not; new bans to their own table."""
+    write_batch(report.withColumn("day", F.to_date("hour_start")), log_path, ["day"], batch)
+    write_batch(report.where(F.col("new_ban")).select("ip", "hour_start", "failures"), new_bans_path, [], batch)
 
 
 def bastion_offenders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.status import POOL_BLOCK
 from fleetlens.operators import status as st
 from fleetlens.plans.common import Tables, latest
-from fleetlens.sources.sinks import overwrite_partitions, with_day
+from fleetlens.sources.sinks import with_day, write_batch
 
 
 def _int_after_colon_sql(x: str) -> str:
@@ -95,8 +95,9 @@ def pool_status_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.pool_status(Tables(spark, base_dir).status_files)
 
 
-def write_pool_status(pools: DataFrame, path: str) -> None:
-    overwrite_partitions(with_day(pools, "snapshot_ts"), path, ["day"])
+def write_pool_status(pools: DataFrame, path: str, batch: str) -> None:
+    """Store the pools of one batch of status dumps, partitioned by day."""
+    write_batch(with_day(pools, "snapshot_ts"), path, ["day"], batch)
 
 
 def active_summary(spark: SparkSession, base_dir: str) -> DataFrame:

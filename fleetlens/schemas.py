@@ -82,6 +82,11 @@ RESTART_ATTEMPTS = _schema(
     ("ok", BooleanType()),
 )
 
+RESTART_LISTINGS = _schema(
+    ("restart_id", LongType()), ("attempt", IntegerType()), ("phase", StringType()),
+    ("taken_at", TimestampType()), ("line_no", IntegerType()), ("value", StringType()),
+)
+
 BANS = _schema(("ip", StringType()), ("rule", StringType()), ("added_at", TimestampType()))
 
 TABLES: dict[str, StructType] = {
@@ -96,6 +101,7 @@ TABLES: dict[str, StructType] = {
     "ingest_rows": INGEST_ROWS,
     "host_lines": HOST_LINES,
     "restart_attempts": RESTART_ATTEMPTS,
+    "restart_listings": RESTART_LISTINGS,
     "bans": BANS,
 }
 

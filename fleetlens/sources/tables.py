@@ -23,11 +23,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def node_registry(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """A literal node registry: (host, port, name, path, log_path, probe_kind, watched) rows."""
-    return spark.createDataFrame(rows, TABLES["nodes"])
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines, one row per line, with the file each came from.
 

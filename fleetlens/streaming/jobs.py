@@ -43,6 +43,7 @@ from fleetlens.operators.sessions import STUCK_SECONDS, stuck_rows
 from fleetlens.plans import security as plan_sec
 from fleetlens.plans.common import Tables
 from fleetlens.plans.probes import ATTEMPTS_SQL, ROUNDS_SQL
+from fleetlens.schemas import TABLES
 from fleetlens.session import fresh_path, prepare
 from fleetlens.sources.sinks import merge_into, with_day
 from fleetlens.sources.tables import table_path
@@ -57,6 +58,7 @@ from fleetlens.streaming.io import (
 
 LATENESS = "3 days"
 ROUND_WINDOW = "1 day"
+DAY_US = 86_400_000_000
 
 
 def _paths(out: str) -> tuple[str, str]:
@@ -138,7 +140,7 @@ def start_round_timeouts(probe_stream: DataFrame, policy: DataFrame, out: str,
     """
     data, ckpt = _paths(out)
     pol = F.broadcast(policy.select("host", "counted", "need_timeouts"))
-    counts = F.array_contains(F.col("counted"), F.col("outcome"))
+    counts = F.array_contains(F.col("counted"), F.col("outcome")) & (F.col("outcome") != "ok")
     rounds = (probe_stream.join(pol, "host")
               .withWatermark("ts", lateness)
               .groupBy("host", "port", "round_id", F.window("ts", ROUND_WINDOW))
@@ -152,8 +154,11 @@ def start_round_timeouts(probe_stream: DataFrame, policy: DataFrame, out: str,
                       available_now)
 
 
-def read_round_timeouts(spark: SparkSession, out: str) -> DataFrame:
+def read_round_timeouts(spark: SparkSession, out: str, since_us: int | None = None) -> DataFrame:
+    """Whole rounds, put together from their parts; optionally only parts of days from ``since_us`` on."""
     parts = KeyedUpdates(_paths(out)[0], ["round_id", "window_start"]).read(spark)
+    if since_us is not None:
+        parts = parts.where(F.unix_micros("window_start") >= since_us)
     merged = (parts.groupBy("host", "port", "round_id")
               .agg(F.min("round_ts").alias("round_ts"),
                    F.size(F.array_distinct(F.flatten(F.collect_list("attempt_set")))).alias("attempts"),
@@ -183,26 +188,32 @@ ROUND_PART_SCHEMA = StructType([
 ])
 
 
-def start_restart_decisions(rounds_out: str, out: str, lateness: str = LATENESS,
-                            available_now=True):
-    """(node, hour) once for every hour holding a due round, read from the round sink.
+def start_restart_decisions(rounds_out: str, out: str, available_now=True):
+    """The hour of every due round, following the round sink.
 
-    A round part is due once its counted set reaches the policy need; the
-    hour key carries the watermark, so the de-duplication state is evicted.
+    A new part of a round, or a late attempt, changes the whole round: it is
+    read with its parts of the day before and after, and its newest decision
+    counts. So rounds across midnight are due when their parts are together.
     """
     data, ckpt = _paths(out)
-    parts_dir = _paths(rounds_out)[0]
     spark = SparkSession.getActiveSession()
-    parts = spark.readStream.schema(ROUND_PART_SCHEMA).parquet(parts_dir)
-    due = (parts.where(F.size("counted_set") >= F.col("need_timeouts"))
-           .select("host", "port", hour_start(F.col("round_ts")).alias("hour_start"))
-           .withWatermark("hour_start", lateness)
-           .dropDuplicates(["host", "port", "hour_start"]))
-    return run_append_files(due, data, ckpt, None, available_now)
+    parts = spark.readStream.schema(ROUND_PART_SCHEMA).parquet(_paths(rounds_out)[0])
+    sink = KeyedUpdates(data, ["round_id"])
+
+    def decide(batch: DataFrame, epoch_id: int) -> None:
+        first = batch.agg(F.min(F.unix_micros("window_start"))).first()[0]
+        if first is None:
+            return
+        rounds = read_round_timeouts(spark, rounds_out, first - DAY_US)
+        sink.write_batch(rounds.where("due").join(batch.select("round_id").distinct(), "round_id", "left_semi")
+                         .select("round_id", "host", "port", hour_start(F.col("round_ts")).alias("hour_start")), epoch_id)
+
+    return run_foreach_batch(parts, decide, ckpt, "append", available_now)
 
 
 def read_restart_decisions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(_paths(out)[0]).select("host", "port", "hour_start").distinct()
+    """(node, hour) once for every hour holding a due round."""
+    return KeyedUpdates(_paths(out)[0], ["round_id"]).read(spark).select("host", "port", "hour_start").distinct()
 
 
 def stream_restart_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,7 +328,9 @@ def start_probe_log_archive(line_stream: DataFrame, out: str, available_now=True
 
 
 def read_probe_log_archive(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(_paths(out)[0]).select(*plog.PROBE_ROW_COLUMNS)
+    # Declared, because an archive without any probe line has no file to infer it from.
+    schema = plog.parse_probe_log(spark.createDataFrame([], TABLES["probe_log"])).schema
+    return spark.read.schema(schema).parquet(_paths(out)[0]).select(*plog.PROBE_ROW_COLUMNS)
 
 
 def stream_probe_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:

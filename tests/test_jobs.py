@@ -21,6 +21,7 @@ CASES = [
     (restarts.watchdog_decisions, restarts.WATCHDOG_DECISIONS_SQL),
     (restarts.restart_outcomes, restarts.RESTART_OUTCOMES_SQL),
     (restarts.restart_rate_daily, restarts.RESTART_RATE_DAILY_SQL),
+    (restarts.restart_verification, restarts.RESTART_VERIFICATION_SQL),
     (restarts.recipient_list, restarts.RECIPIENT_LIST_SQL),
     (restarts.policy_check, restarts.POLICY_CHECK_SQL),
     (hosts.process_listing_parse, hosts.PROCESS_LISTING_PARSE_SQL),
