@@ -21,9 +21,13 @@ NODE_KEY = ["host", "port"]
 FAILURE_OUTCOMES = ("ConnectionError", "RequestException", "Exception")
 
 
-def unique_attempts(probes: DataFrame) -> DataFrame:
-    """One row per (round_id, attempt)."""
-    return probes.dropDuplicates(ATTEMPT_KEY)
+def unique_attempts(probes: DataFrame, *columns: str) -> DataFrame:
+    """One row per (round_id, attempt), with those ``columns`` besides, by default all.
+
+    Copies of an attempt are equal, so grouping by all columns kept folds them,
+    in a hash aggregate that needs no sorting.
+    """
+    return (probes.select(*dict.fromkeys([*ATTEMPT_KEY, *columns])) if columns else probes).distinct()
 
 
 def watched_probes(probes: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def latency_quantiles(probe_rows: DataFrame, accuracy: int = 10_000) -> DataFram
     first (the filter reaches the scan) and only those are folded.
     """
     ok = unique_attempts(probe_rows.where((F.col("outcome") == "ok")
-                                          & F.col("duration_ms").isNotNull()))
+                                          & F.col("duration_ms").isNotNull()), "host", "port", "ts", "duration_ms")
     q = F.percentile_approx("duration_ms", [0.5, 0.95], accuracy)
     return (ok.groupBy("host", "port", hour_start(F.col("ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -137,7 +141,7 @@ def registry_drift(probe_rows: DataFrame, nodes: DataFrame) -> DataFrame:
     copies are equal, so only the remaining rows are folded into attempts.
     """
     watched = small(nodes.where(F.col("watched")).select(*NODE_KEY).distinct())
-    attempts = unique_attempts(probe_rows.join(watched, NODE_KEY, "left_anti"))
+    attempts = unique_attempts(probe_rows.join(watched, NODE_KEY, "left_anti"), *NODE_KEY, "ts")
     per_node = (attempts.groupBy(*NODE_KEY)
                 .agg(F.count(F.lit(1)).alias("attempts"), F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts")))
@@ -172,7 +176,7 @@ def probe_kind_assignment(probe_rows: DataFrame, nodes: DataFrame) -> DataFrame:
     exp = expected_check(nodes)
     wrong = (probe_rows.join(small(exp), NODE_KEY)
              .where(F.col("check_kind") != F.col("expected")))
-    mism = unique_attempts(wrong).groupBy(*NODE_KEY).agg(F.count(F.lit(1)).alias("mismatched"))
+    mism = unique_attempts(wrong, *NODE_KEY).groupBy(*NODE_KEY).agg(F.count(F.lit(1)).alias("mismatched"))
     return (exp.join(mism, NODE_KEY, "left")
             .select("host", "port", "expected",
                     F.coalesce(F.col("mismatched"), F.lit(0)).cast("long").alias("mismatched")))

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import seconds_between, ts_lit
-from fleetlens.operators.asof import asof_join
 from fleetlens.operators.joins import small
 
 STUCK_SECONDS = 60
 INGEST_WINDOW = dt.timedelta(minutes=5)
-MINUTE_SECONDS = 60
 
 
 def stuck_rows(sessions: DataFrame, older_than_s: int = STUCK_SECONDS) -> DataFrame:
@@ -92,15 +90,13 @@ def ingest_counts(orders: DataFrame, bucket_minutes: int = 5) -> DataFrame:
 def ingest_gaps(orders: DataFrame, limit: dt.timedelta = INGEST_WINDOW) -> DataFrame:
     """Consecutive order times further apart than ``limit``.
 
-    Every distinct order time looks up the previous distinct time through the
-    bucketed as-of join (minute buckets), so no window orders the whole table
-    and a burst of orders in one hour is still spread over many tasks.
+    Orders within one bucket of that length are never further apart, so the
+    first and last order of every bucket are enough: one scan, one aggregate,
+    and one row per bucket of history to put in order.
     """
-    times = (orders.where(F.col("created_dt").isNotNull())
-             .select(F.col("created_dt").alias("t")).distinct())
-    prev = asof_join(times, times.select(F.col("t").alias("p")),
-                     [], "t", "p", {"gap_start": F.col("p")}, inclusive=False,
-                     bucket_seconds=MINUTE_SECONDS)
-    gap_s = seconds_between(F.col("t"), F.col("gap_start"))
-    return (prev.where(F.col("gap_start").isNotNull() & (gap_s > limit.total_seconds()))
-            .select("gap_start", F.col("t").alias("gap_end"), gap_s.alias("gap_s")))
+    bucket = F.floor(F.unix_micros("created_dt") / F.lit(int(limit.total_seconds() * 1_000_000)))
+    ends = (orders.where(F.col("created_dt").isNotNull()).groupBy(bucket.alias("_b"))
+            .agg(F.min("created_dt").alias("gap_end"), F.max("created_dt").alias("_last")))
+    gap_s = seconds_between(F.col("gap_end"), F.col("gap_start"))
+    return (ends.withColumn("gap_start", F.lag("_last").over(Window.orderBy("_b")))
+            .where(gap_s > limit.total_seconds()).select("gap_start", "gap_end", gap_s.alias("gap_s")))

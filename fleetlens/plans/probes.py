@@ -141,12 +141,12 @@ def timeout_streaks(spark: SparkSession, base_dir: str, min_rounds: int = 3) ->
 
 
 def outcome_mix_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.outcome_mix_hourly(pr.unique_attempts(Tables(spark, base_dir).probes))
+    return pr.outcome_mix_hourly(pr.unique_attempts(Tables(spark, base_dir).probes, "ts", "host", "port", "check_kind", "outcome"))
 
 
 def probe_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return pr.enrich(pr.unique_attempts(t.probes), t.nodes)
+    return pr.enrich(pr.unique_attempts(t.probes, "host", "port", "ts", "outcome", "duration_ms"), t.nodes)
 
 
 def unregistered_or_unwatched_probes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,11 +164,11 @@ def late_probe_report(spark: SparkSession, base_dir: str, limit_seconds: int = 3
 
 
 def probe_log_render(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.render_log(pr.unique_attempts(Tables(spark, base_dir).probes))
+    return pr.render_log(pr.unique_attempts(Tables(spark, base_dir).probes, "host", "port", "ts", "outcome", "error", "duration_ms"))
 
 
 def probe_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pr.attempt_durations(pr.unique_attempts(Tables(spark, base_dir).probes))
+    return pr.attempt_durations(pr.unique_attempts(Tables(spark, base_dir).probes, "host", "port", "ts", "duration_ms"))
 
 
 def confirmed_down(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def alerts(t: Tables) -> DataFrame:
                         F.lit("restart").alias("kind")))
     # Copies of an attempt are equal, so filtering before de-duplicating gives the
     # same rows; the outcome filter reaches the scan and only failures shuffle.
-    failures = (pr.unique_attempts(pr.probe_failures(pr.watched_probes(t.probes, t.nodes)))
+    failures = (pr.unique_attempts(pr.probe_failures(pr.watched_probes(t.probes, t.nodes)), "ts", "host", "port")
                 .select("ts", "host", "port", F.lit("probe_failure").alias("kind")))
     stale = (fl.stale_deploy_alerts(t.flag_reads, t.policy)
              .select(F.col("alert_ts").alias("ts"), "host", F.lit(None).cast("int").alias("port"),
