@@ -234,77 +234,94 @@ SELECT DISTINCT host, port, date_trunc('hour', round_ts) AS hour_start FROM roun
 ALERT_SCHEMA = StructType([
     StructField("host", StringType()), StructField("alert_ts", TimestampType()),
     StructField("deploy_start", TimestampType()), StructField("dropped_late", LongType()),
+    StructField("walk", LongType()), StructField("from_us", LongType()),
 ])
 STATE_SCHEMA = StructType([
-    StructField("deadline_us", LongType()), StructField("last_us", LongType()),
-    StructField("start_us", LongType()), StructField("dropped", LongType()),
+    StructField("deadline_us", LongType()), StructField("start_us", LongType()),
+    StructField("settled_us", LongType()), StructField("walk", LongType()),
+    StructField("ts_us", ArrayType(LongType())), StructField("value", ArrayType(StringType())),
+    StructField("deploying", ArrayType(LongType())), StructField("limit_s", ArrayType(LongType())),
 ])
 NO_DEADLINE = -(2 ** 62)
+READ_COLUMNS = ["ts_us", "value", "deploying", "limit_s"]
 
 
-def _stale_walk(key, batches, state: GroupState):
-    """Walk one host's deploy reads in time order, carrying the deadline across batches."""
-    host = key[0]
-    if state.exists:
-        deadline, last, start, dropped = state.get
-    else:
-        deadline, last, start, dropped = NO_DEADLINE, None, None, 0
-    frames = [b for b in batches if len(b)]
+def _walk(reads: pd.DataFrame, deadline: int, start: int | None) -> tuple[list[tuple[int, int]], int, int | None]:
+    """Alerts of a host's reads in time order, and the deadline and deploy start after them."""
     alerts = []
-    late = 0
-    if frames:
-        reads = pd.concat(frames).sort_values(["ts_us", "value"], kind="mergesort")
-        for ts_us, deploying, limit_s in zip(reads["ts_us"], reads["deploying"], reads["limit_s"]):
-            ts_us = int(ts_us)
-            if last is not None and ts_us < last:
-                late += 1
-                continue
-            last = ts_us
-            limit_us = int(limit_s) * 1_000_000
-            if not deploying:
-                deadline, start = ts_us + limit_us, None
-                continue
-            if start is None:
-                start = ts_us
-            if deadline < ts_us:
-                alerts.append((ts_us, start))
-                deadline = ts_us + limit_us
-    dropped += late
-    state.update((deadline, last, start, dropped))
-    rows = pd.DataFrame({
-        "host": [host] * len(alerts),
-        "alert_ts": pd.to_datetime([a for a, _ in alerts], unit="us", utc=True),
-        "deploy_start": pd.to_datetime([s for _, s in alerts], unit="us", utc=True),
-        "dropped_late": pd.Series([None] * len(alerts), dtype="Int64"),
-    })
-    if late:
-        rows = pd.concat([rows, pd.DataFrame({"host": [host], "alert_ts": [pd.NaT],
-                                              "deploy_start": [pd.NaT],
-                                              "dropped_late": pd.Series([late], dtype="Int64")})])
-    yield rows
-
-
-def start_stale_deploys(flag_stream: DataFrame, policy: DataFrame, out: str, available_now=True):
-    """Per-host deadline walk with ``applyInPandasWithState``; late reads are counted."""
+    for ts_us, deploying, limit_s in zip(reads["ts_us"], reads["deploying"], reads["limit_s"]):
+        limit_us = int(limit_s) * 1_000_000
+        if not deploying:
+            deadline, start = ts_us + limit_us, None
+            continue
+        start = ts_us if start is None else start
+        if deadline < ts_us:
+            alerts.append((ts_us, start))
+            deadline = ts_us + limit_us
+    return alerts, deadline, start
+
+
+def _stale_walk(lateness_us: int):
+    """Walk a host's deploy reads, keeping those that late ones may still come between.
+
+    Reads older than the allowance are settled. The newer ones stay in the
+    state and are walked again together with what arrives; that walk's alerts
+    replace the earlier ones of the same stretch when the sink is read.
+    """
+    def step(key, batches, state: GroupState):
+        deadline, start, settled, walk, *kept = state.get if state.exists else (
+            NO_DEADLINE, None, NO_DEADLINE, 0, [], [], [], [])
+        new = pd.concat([pd.DataFrame(dict(zip(READ_COLUMNS, kept))), *[b[READ_COLUMNS] for b in batches if len(b)]])
+        on_time = new[new["ts_us"] > settled].sort_values(["ts_us", "value"], kind="mergesort").astype(
+            {"ts_us": int, "deploying": int, "limit_s": int})
+        alerts = _walk(on_time, deadline, start)[0]
+        rows = pd.DataFrame([(key[0], a, s, None, walk, settled) for a, s in alerts]
+                            + [(key[0], None, None, len(new) - len(on_time), walk, settled)], columns=ALERT_SCHEMA.names)
+        for name in ("alert_ts", "deploy_start"):
+            rows[name] = pd.to_datetime(rows[name].astype("Int64"), unit="us", utc=True)
+        rows["dropped_late"] = rows["dropped_late"].astype("Int64")
+        if len(on_time):
+            limit = max(settled, int(on_time["ts_us"].max()) - lateness_us)
+            old = on_time["ts_us"] <= limit
+            _, deadline, start = _walk(on_time[old], deadline, start)
+            settled, on_time = limit, on_time[~old]
+        state.update((deadline, start, settled, walk + 1, *[on_time[c].tolist() for c in READ_COLUMNS]))
+        yield rows
+
+    return step
+
+
+def start_stale_deploys(flag_stream: DataFrame, policy: DataFrame, out: str, available_now=True,
+                        lateness_s: int = 86_400):
+    """Per-host deadline walk with ``applyInPandasWithState``.
+
+    Reads may arrive up to ``lateness_s`` behind the host's newest one; later
+    ones are dropped and counted.
+    """
     data, ckpt = _paths(out)
     gated = small(policy.where(F.col("deploy_gate"))
                   .select("host", F.col("stale_limit_s").alias("limit_s")))
     reads = (flag_stream.where(F.col("flag") == "deploy").join(gated, "host")
              .select("host", F.unix_micros("ts").alias("ts_us"), "value",
-                     is_deploying(F.col("value")).alias("deploying"), "limit_s"))
+                     is_deploying(F.col("value")).cast("long").alias("deploying"),
+                     F.col("limit_s").cast("long").alias("limit_s")))
     alerts = reads.groupBy("host").applyInPandasWithState(
-        _stale_walk, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _stale_walk(lateness_s * 1_000_000), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return run_append_files(alerts, data, ckpt, None, available_now)
 
 
 def read_stale_deploys(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that no later walk over the same stretch has replaced."""
     rows = spark.read.parquet(_paths(out)[0])
-    return rows.where(F.col("alert_ts").isNotNull()).select("host", "alert_ts", "deploy_start")
+    later = rows.where(F.col("alert_ts").isNull()).select("host", (F.col("walk") - 1).alias("walk"), F.col("from_us").alias("_again"))
+    alerts = rows.where(F.col("alert_ts").isNotNull()).join(later, ["host", "walk"], "left")
+    return (alerts.where(F.col("_again").isNull() | (F.unix_micros("alert_ts") <= F.col("_again")))
+            .select("host", "alert_ts", "deploy_start"))
 
 
 def read_dropped_late(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(_paths(out)[0])
-    return (rows.where(F.col("dropped_late").isNotNull())
+    return (rows.where(F.col("dropped_late") > 0)
             .groupBy("host").agg(F.sum("dropped_late").alias("dropped_late")))
 
 

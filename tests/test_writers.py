@@ -127,3 +127,20 @@ def test_restart_verification_and_service_alerts(spark):
     assert got == {(at(3), 5672, "queue_down", None, "o@x"), (at(0), 9000, "not_started", None, "g@x"),
                    (at(50), 9000, "pool_report", 12, "a@x"), (at(50), 9000, "pool_report", 12, "b@x"),
                    (at(-50), 9000, "pool_report", 0, "a@x"), (at(-50), 9000, "pool_report", 0, "b@x")}
+
+
+@pytest.mark.parametrize("lateness_s,dropped", [(3600, 0), (60, 1)])
+def test_late_deploy_reads_within_the_allowance_count(spark, lateness_s, dropped):
+    """The deploy ended at minute 5, which is only learnt after the read of minute 20."""
+    reads = [[(0, "deploying"), (20, "deploying")], [(5, "done")], [(40, "deploying")]]
+    policy = spark.createDataFrame([("h1", True, 600)], "host string, deploy_gate boolean, stale_limit_s int")
+    landing, out = fresh("in"), fresh("out")
+    for batch in reads:
+        rows = [("h1", None, "deploy", T0 + dt.timedelta(minutes=m), value) for m, value in batch]
+        spark.createDataFrame(rows, TABLES["flag_reads"]).coalesce(1).write.mode("append").parquet(landing)
+        finish(jobs.start_stale_deploys(stream_table(spark, landing, "flag_reads"), policy, out, lateness_s=lateness_s))
+    minutes = sorted((r.alert_ts - T0).seconds // 60 for r in jobs.read_stale_deploys(spark, out).collect())
+    assert minutes == [0, 20, 40]
+    starts = {(r.deploy_start - T0).seconds // 60 for r in jobs.read_stale_deploys(spark, out).collect()}
+    assert starts == ({0, 20} if not dropped else {0})
+    assert sum(r.dropped_late for r in jobs.read_dropped_late(spark, out).collect()) == dropped
