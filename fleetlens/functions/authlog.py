@@ -52,3 +52,13 @@ def line_kind(value: Column) -> Column:
             .when(value.contains("Connection closed by") | value.contains("Received disconnect from"),
                   "closed")
             .otherwise("other"))
+
+
+def login_address(value: Column) -> Column:
+    """The word after the last ' from ' of an accepted login."""
+    return field(ws_fields(F.substring_index(value, " from ", -1)), 1)
+
+
+def login_user(value: Column) -> Column:
+    """The word after the first ' for ' that follows 'Accepted', as written; null without one."""
+    return F.nullif(F.regexp_extract(value, r"(?s)Accepted.*? for \s*(\S+)", 1), F.lit(""))

@@ -143,3 +143,34 @@ def flag_state(flag_reads: DataFrame, as_of=None) -> DataFrame:
         "host", "port", "flag", "ts", "value",
         F.when(restart, restart_flag_value(F.col("value"))).alias("restart_flag"),
         F.when(deploy, is_deploying(F.col("value"))).alias("deploying"))
+
+
+def deploy_impact(episodes: DataFrame, probes: DataFrame, window_seconds: int = 900) -> DataFrame:
+    """Probe attempts of the host shortly before each finished deployment and shortly after it.
+
+    Each side of a deployment is listed under the time buckets it touches (two
+    at most), so probes meet only the deployments near them. ``probes`` may
+    hold copies; they are folded after that.
+    """
+    length = window_seconds * 1_000_000
+    done = episodes.where(F.col("end_ts").isNotNull()).select("host", "start_ts", "end_ts")
+    start, end = F.unix_micros("start_ts"), F.unix_micros("end_ts")
+    sides = (done.select("*", F.explode(F.array(F.struct(F.lit(False).alias("after"), (start - length).alias("low")),
+                                                F.struct(F.lit(True).alias("after"), end.alias("low")))).alias("_s"))
+             .select("host", "start_ts", "end_ts", "_s.after", "_s.low")
+             .withColumn("_b", F.explode(F.sequence(F.floor(F.col("low") / F.lit(length)),
+                                                    F.floor((F.col("low") + length - 1) / F.lit(length))))))
+    at = F.unix_micros("ts")
+    near = (probes.select("host", "round_id", "attempt", "outcome", at.alias("_at"), F.floor(at / F.lit(length)).alias("_b"))
+            .join(small(sides), ["host", "_b"]).where((F.col("_at") >= F.col("low")) & (F.col("_at") < F.col("low") + length))
+            .select("host", "start_ts", "end_ts", "after", "round_id", "attempt", "outcome").distinct())
+    ok = F.col("outcome") == "ok"
+    counts = near.groupBy("host", "start_ts", "end_ts").agg(
+        F.count_if(~F.col("after")).alias("before_attempts"), F.count_if(~F.col("after") & ok).alias("before_ok"),
+        F.count_if("after").alias("after_attempts"), F.count_if(F.col("after") & ok).alias("after_ok"))
+    # Shares compared crosswise, in whole numbers.
+    worse = F.col("after_ok") * F.col("before_attempts") < F.col("before_ok") * F.col("after_attempts")
+    both = (F.col("before_attempts") > 0) & (F.col("after_attempts") > 0)
+    return (done.join(counts, ["host", "start_ts", "end_ts"], "left")
+            .fillna(0, ["before_attempts", "before_ok", "after_attempts", "after_ok"])
+            .withColumn("worse", F.when(both, worse)))

@@ -234,3 +234,27 @@ def confirmed_down(probes: DataFrame) -> DataFrame:
 def probe_failures(attempts: DataFrame) -> DataFrame:
     """Attempts failing in a way that raises an ops alert (not plain timeouts)."""
     return attempts.where(F.col("outcome").isin(*FAILURE_OUTCOMES))
+
+
+def host_incidents(due_rounds: DataFrame, nodes: DataFrame, gap_seconds: int = 900) -> DataFrame:
+    """Due rounds of all nodes of a host, grouped while each is at most the gap after the one before.
+
+    Rounds within one time bucket as long as the gap always belong together, so
+    they fold into one row per host and bucket first; only those rows are put
+    in order. Incidents may cross midnight or last for days.
+    """
+    gap_us = gap_seconds * 1_000_000
+    at = F.unix_micros("round_ts")
+    buckets = (due_rounds.groupBy("host", F.floor(at / F.lit(gap_us)).alias("_b"))
+               .agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_n"),
+                    F.collect_set("port").alias("_ports")))
+    order = Window.partitionBy("host").orderBy("_b")
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(order) > gap_us, F.lit(True))
+    numbered = (buckets.withColumn("_opens", opens.cast("int"))
+                .withColumn("_incident", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    incidents = (numbered.select("host", "_incident", "_first", "_last", "_n", F.posexplode("_ports").alias("_i", "_port"))
+                 .groupBy("host", "_incident")
+                 .agg(F.timestamp_micros(F.min("_first")).alias("start_ts"), F.timestamp_micros(F.max("_last")).alias("end_ts"),
+                      F.sum(F.when(F.col("_i") == 0, F.col("_n"))).alias("rounds"), F.count_distinct("_port").alias("nodes")))
+    watched = small(nodes.where("watched").groupBy("host").agg(F.count(F.lit(1)).alias("watched_nodes")))
+    return incidents.join(watched, "host").select("host", "start_ts", "end_ts", "rounds", "nodes", "watched_nodes")

@@ -133,3 +133,29 @@ def bastion_daily_summary(auth_log: DataFrame, year: int = DEFAULT_YEAR) -> Data
     return (auth_log.groupBy("host", F.to_date(A.syslog_ts(v, year)).alias("day"),
                              A.line_kind(v).alias("kind"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def breach_suspects(auth_log: DataFrame, year: int = DEFAULT_YEAR, limit: int = BAN_LIMIT) -> DataFrame:
+    """Accepted logins from addresses that had failed more than ``limit`` times in some hour before.
+
+    Failures fold into one row per address and second. What an address did
+    before the login's hour comes from hourly sums, and the rest from within
+    that hour, so an address that fails all the time is spread over its hours.
+    """
+    v = F.col("value")
+    logins = (auth_log.where((A.line_kind(v) == "accepted") & v.contains(" from "))
+              .select("host", A.syslog_ts(v, year).alias("ts"), A.login_user(v).alias("user"), A.login_address(v).alias("ip"),
+                      F.lit(0).cast("long").alias("n")))
+    failed = failed_logins(auth_log, year).groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("n"))
+    lines = (failed.unionByName(logins, allowMissingColumns=True).where(F.col("ts").isNotNull() & F.col("ip").isNotNull())
+             .withColumn("_hour", hour_start(F.col("ts"))))
+    failure_ts = F.when(F.col("n") > 0, F.col("ts"))
+    before = Window.partitionBy("ip").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (lines.groupBy("ip", "_hour").agg(F.sum("n").alias("_n"), F.max(failure_ts).alias("_last"))
+             .select("ip", "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"),
+                     F.coalesce(F.max("_n").over(before), F.lit(0)).alias("_most"), F.max("_last").over(before).alias("_last")))
+    within = (Window.partitionBy("ip", "_hour").orderBy(F.unix_seconds("ts")).rangeBetween(Window.unboundedPreceding, -1))
+    return (lines.withColumns({"_here": F.coalesce(F.sum("n").over(within), F.lit(0)), "_here_last": F.max(failure_ts).over(within)})
+            .where(F.col("n") == 0).join(hours, ["ip", "_hour"]).where(F.greatest("_most", "_here") > limit)
+            .select("host", "ts", "user", "ip", (F.col("_earlier") + F.col("_here")).alias("failures"),
+                    F.coalesce("_here_last", "_last").alias("last_failure")))

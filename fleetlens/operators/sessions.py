@@ -100,3 +100,33 @@ def ingest_gaps(orders: DataFrame, limit: dt.timedelta = INGEST_WINDOW) -> DataF
     gap_s = seconds_between(F.col("gap_end"), F.col("gap_start"))
     return (ends.withColumn("gap_start", F.lag("_last").over(Window.orderBy("_b")))
             .where(gap_s > limit.total_seconds()).select("gap_start", "gap_end", gap_s.alias("gap_s")))
+
+
+def ingest_baseline(orders: DataFrame, share: float = 0.5) -> DataFrame:
+    """Orders per source and hour beside the median of the source's other days at that hour.
+
+    Hours without orders count, from the first hour of any source to the last.
+    ``low`` marks hours under ``share`` times the median. After the first
+    aggregate, the work grows with sources and hours, not with orders.
+    """
+    hour = F.floor(F.unix_seconds("created_dt") / 3600)
+    counted = (orders.where(F.col("created_dt").isNotNull()).groupBy("source", hour.alias("_h"))
+               .agg(F.count(F.lit(1)).alias("orders")))
+    first, last = counted.agg(F.min("_h"), F.max("_h")).first()
+    hours = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+    grid = (counted.select("source").distinct().withColumn("_h", F.explode(hours)).join(counted, ["source", "_h"], "left")
+            .fillna(0, ["orders"]))
+    # One row per source and hour of day, with a sorted entry per day of history.
+    days = (grid.groupBy("source", F.pmod("_h", F.lit(24)).alias("_of_day"))
+            .agg(F.sort_array(F.collect_list(F.struct("orders", "_h"))).alias("_days")))
+    others = F.size("_days") - 1
+
+    def other(nth):
+        """The ``nth`` smallest count once the row's own entry is left out."""
+        return F.get("_days", F.when(nth < F.col("_i"), nth).otherwise(nth + 1))["orders"]
+
+    middle = (other(F.floor((others - 1) / 2).cast("int")) + other(F.floor(others / 2).cast("int"))) / 2
+    return (days.select("source", "_days", F.posexplode("_days").alias("_i", "_own"))
+            .select("source", F.timestamp_seconds(F.col("_own._h") * 3600).alias("hour_start"),
+                    F.col("_own.orders").alias("orders"), F.when(others > 0, middle).alias("expected"))
+            .withColumn("low", F.col("orders") < share * F.col("expected")))

@@ -92,6 +92,26 @@ def write_flag_state(state: DataFrame, path: str) -> None:
     overwrite_partitions(state, path, ["host", "port"])
 
 
+DEPLOY_IMPACT_SQL = f"""WITH {ATTEMPTS_SQL},
+done AS (SELECT host, start_ts, end_ts FROM ({DEPLOY_EPISODES_SQL}) WHERE end_ts IS NOT NULL),
+sides AS (
+  SELECT d.host, d.start_ts, d.end_ts, a.outcome = 'ok' AS ok, a.ts < d.start_ts AND a.ts >= d.start_ts - INTERVAL 15 MINUTE AS before,
+         a.ts >= d.end_ts AND a.ts < d.end_ts + INTERVAL 15 MINUTE AS after
+  FROM done d LEFT JOIN attempts a ON a.host = d.host),
+counts AS (
+  SELECT host, start_ts, end_ts, count(*) FILTER (WHERE before) AS before_attempts, count(*) FILTER (WHERE before AND ok) AS before_ok,
+         count(*) FILTER (WHERE after) AS after_attempts, count(*) FILTER (WHERE after AND ok) AS after_ok
+  FROM sides GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN before_attempts > 0 AND after_attempts > 0
+               THEN after_ok * before_attempts < before_ok * after_attempts END AS worse FROM counts"""
+
+
+def deploy_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each host answered probes in the 15 minutes before and after every finished deployment."""
+    t = Tables(spark, base_dir)
+    return fl.deploy_impact(fl.deploy_episodes(t.flag_reads), t.probes)
+
+
 # The (spark, base_dir) jobs of this module, for the command line.
 JOBS = (
     "stale_deploy_alerts",
@@ -99,4 +119,5 @@ JOBS = (
     "deploy_suppressed_rounds",
     "flag_gated_decisions",
     "flag_state_load",
+    "deploy_impact",
 )

@@ -164,6 +164,21 @@ def ingest_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return ss.ingest_gaps(Tables(spark, base_dir).ingest_rows)
 
 
+INGEST_BASELINE_SQL = """
+WITH o AS (SELECT source, date_trunc('hour', timezone('UTC', created_dt)) AS h FROM ingest_rows WHERE created_dt IS NOT NULL),
+hours AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM o),
+grid AS (SELECT s.source, hours.h, count(o.h) AS n FROM (SELECT DISTINCT source FROM o) s CROSS JOIN hours
+         LEFT JOIN o ON o.source = s.source AND o.h = hours.h GROUP BY 1, 2)
+SELECT g.source, timezone('UTC', g.h) AS hour_start, g.n AS orders, median(x.n)::DOUBLE AS expected, g.n < 0.5 * median(x.n) AS low
+FROM grid g LEFT JOIN grid x ON x.source = g.source AND hour(x.h) = hour(g.h) AND x.h <> g.h
+GROUP BY g.source, g.h, g.n"""
+
+
+def ingest_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per source and hour against what is usual at that hour of day."""
+    return ss.ingest_baseline(Tables(spark, base_dir).ingest_rows)
+
+
 # The (spark, base_dir) jobs of this module, for the command line.
 JOBS = (
     "process_listing_parse",
@@ -177,4 +192,5 @@ JOBS = (
     "ingest_pulse",
     "ingest_counts_5min",
     "ingest_gaps",
+    "ingest_baseline",
 )

@@ -196,6 +196,25 @@ def probe_failure_alerts(attempts: DataFrame) -> DataFrame:
         "ts", "host", "port", F.lit("probe_failure").alias("kind"))
 
 
+HOST_INCIDENTS_SQL = f"""WITH {ATTEMPTS_SQL}, {ROUNDS_SQL},
+due AS (SELECT r.host, r.port, r.round_id, r.round_ts FROM rounds r JOIN nodes n ON n.host = r.host AND n.port = r.port
+        WHERE r.due AND n.watched),
+opened AS (SELECT *, coalesce(epoch_us(round_ts) - lag(epoch_us(round_ts)) OVER (PARTITION BY host ORDER BY round_ts, round_id)
+                              > 900000000, true)::INTEGER AS opens FROM due),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY host ORDER BY round_ts, round_id ROWS UNBOUNDED PRECEDING) AS incident
+             FROM opened)
+SELECT host, min(round_ts) AS start_ts, max(round_ts) AS end_ts, count(*) AS rounds, count(DISTINCT port) AS nodes,
+       (SELECT count(*) FROM nodes w WHERE w.host = numbered.host AND w.watched) AS watched_nodes
+FROM numbered GROUP BY host, incident"""
+
+
+def host_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outages per host over all its watched nodes, to tell host trouble from node trouble."""
+    t = Tables(spark, base_dir)
+    due = pr.rounds(pr.watched_probes(t.probes, t.nodes), t.policy).where("due")
+    return pr.host_incidents(due, t.nodes)
+
+
 # The (spark, base_dir) jobs of this module, for the command line.
 JOBS = (
     "probe_table_merge",
@@ -213,4 +232,5 @@ JOBS = (
     "confirmed_down",
     "probe_log_load",
     "probe_log_quarantine",
+    "host_incidents",
 )

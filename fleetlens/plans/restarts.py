@@ -229,6 +229,33 @@ UNION ALL
 SELECT host, port, 'no_policy' FROM nodes WHERE host NOT IN (SELECT host FROM policy)"""
 
 
+RESTART_AUDIT_SQL = f"""
+WITH decided AS (SELECT * FROM ({WATCHDOG_DECISIONS_SQL}) WHERE decision = 'restart'),
+ran AS (SELECT restart_id, any_value(host) AS host, any_value(port) AS port, min(ts) AS restart_ts
+        FROM restart_attempts GROUP BY restart_id),
+answers AS (
+  SELECT r.*, d.round_id, d.round_ts FROM ran r LEFT JOIN decided d
+    ON d.host = r.host AND d.port = r.port AND d.round_ts <= r.restart_ts AND d.round_ts > r.restart_ts - INTERVAL 1 HOUR
+  QUALIFY row_number() OVER (PARTITION BY r.restart_id ORDER BY d.round_ts DESC) = 1)
+SELECT host, port, CASE WHEN round_id IS NULL THEN 'unplanned'
+                        WHEN row_number() OVER (PARTITION BY host, port, round_id ORDER BY restart_ts, restart_id) = 1 THEN 'done'
+                        ELSE 'repeated' END AS verdict, round_id, round_ts, restart_id, restart_ts FROM answers
+UNION ALL
+SELECT host, port, 'missed', round_id, round_ts, NULL, NULL FROM decided d
+WHERE NOT EXISTS (SELECT 1 FROM answers a WHERE a.host = d.host AND a.port = d.port AND a.round_id = d.round_id)"""
+
+
+def restart_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restarts that ran beside those the policy called for."""
+    t = Tables(spark, base_dir)
+    return rs.restart_audit(rs.restart_summary(t.restart_attempts), decisions(t).where("decision = 'restart'"))
+
+
+def alert_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert feed with alike alerts of 15 minutes folded into one message."""
+    return al.alert_digest(alert_feed(spark, base_dir))
+
+
 # The (spark, base_dir) jobs of this module, for the command line.
 JOBS = (
     "watchdog_decisions",
@@ -239,4 +266,8 @@ JOBS = (
     "alert_messages",
     "recipient_list",
     "policy_check",
+    "restart_verification",
+    "service_alerts",
+    "restart_audit",
+    "alert_digest",
 )

@@ -169,6 +169,28 @@ def bastion_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return sec.bastion_daily_summary(Tables(spark, base_dir).auth_log)
 
 
+BREACH_SUSPECTS_SQL = "WITH" + FAILED_LINES_SQL + r""",
+logins AS (
+  SELECT row_number() OVER () AS id, host, "user", ip, timezone('UTC', try_strptime(
+           '2026 ' || t[1] || ' ' || lpad(t[2], 2, '0') || ' ' || t[3], '%Y %b %d %H:%M:%S')) AS ts
+  FROM (SELECT host, regexp_extract(value, '^.* from (\S+)', 1) AS ip,
+               nullif(regexp_extract(value, 'Accepted.*? for (\S+)', 1), '') AS "user",
+               string_split_regex(value, '\s+') AS t
+        FROM auth_log WHERE contains(value, 'Accepted ') AND contains(value, ' from ')
+                        AND NOT (contains(value, 'Failed password') AND contains(value, 'ssh2')))),
+hourly AS (
+  SELECT l.id, date_trunc('hour', f.ts) AS h, count(*) AS n, max(f.ts) AS last
+  FROM logins l JOIN failed f ON f.ip = l.ip AND f.ts < l.ts GROUP BY 1, 2)
+SELECT any_value(l.host) AS host, any_value(l.ts) AS ts, any_value(l."user") AS "user", any_value(l.ip) AS ip,
+       sum(h.n)::BIGINT AS failures, max(h.last) AS last_failure
+FROM logins l JOIN hourly h ON h.id = l.id GROUP BY l.id HAVING max(h.n) > 8"""
+
+
+def breach_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logins that worked from addresses that had been guessing passwords."""
+    return sec.breach_suspects(Tables(spark, base_dir).auth_log)
+
+
 # The (spark, base_dir) jobs of this module, for the command line.
 JOBS = (
     "auth_log_load",
@@ -181,4 +203,5 @@ JOBS = (
     "distinct_attackers_hourly",
     "heavy_hitter_addresses",
     "bastion_daily_summary",
+    "breach_suspects",
 )

@@ -21,24 +21,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one fleet table."""
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log lines, one row per line, with the file each came from.
-
-    Line order is not kept; jobs that need order carry an explicit position.
-    """
-    from pyspark.sql import functions as F
-
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per small file (status dumps, flag files) holding its whole text."""
-    from pyspark.sql import functions as F
-
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_modification_time").alias("ts"),
-                    F.col("value")))

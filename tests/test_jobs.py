@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from fleetlens.plans import flags, hosts, restarts, status
+from fleetlens.plans import flags, hosts, probes, restarts, security, status
 
 CASES = [
     (status.pool_status_load, status.POOL_STATUS_LOAD_SQL),
@@ -35,6 +35,11 @@ CASES = [
     (hosts.ingest_pulse, hosts.INGEST_PULSE_SQL),
     (hosts.ingest_counts_5min, hosts.INGEST_COUNTS_5MIN_SQL),
     (hosts.ingest_gaps, hosts.INGEST_GAPS_SQL),
+    (hosts.ingest_baseline, hosts.INGEST_BASELINE_SQL),
+    (flags.deploy_impact, flags.DEPLOY_IMPACT_SQL),
+    (probes.host_incidents, probes.HOST_INCIDENTS_SQL),
+    (restarts.restart_audit, restarts.RESTART_AUDIT_SQL),
+    (security.breach_suspects, security.BREACH_SUSPECTS_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
