@@ -16,8 +16,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # U
 _INSIDE = re.compile(f"[{_SPACE}] [{_SPACE}]")
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-# Nor does one that splits between letters and punctuation join ids across that cut.
-_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
+# Nor does one that splits between letters, punctuation and line feeds join ids across those.
+_PARTS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)(?:(\n)([^\W\d_]+))?")
 #: Characters of a text that are taken apart at once.
 _SPAN = 1 << 20
 
@@ -27,6 +27,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Spelling(dict):
+    """What a tokenizer's model reads for each letter, by ``str.translate``; a line feed for letters that it takes apart."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = self.tokenizer.normalizer.normalize_str(chr(code)) if self.tokenizer.normalizer else chr(code)
+        parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self[code] = "\n" if len(parts) > 1 else "".join(parts)
+        return self[code]
+
+
 class Encoder:
     """Ids of texts, remembering the ids of the pieces seen before.
 
@@ -41,30 +54,48 @@ class Encoder:
         self.capacity = capacity
         #: By what stands before the pieces: nothing or a space.
         self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
-
-    def _new(self, lead: str, pieces: set[str]) -> dict[str, bytes]:
-        known = self.known[lead]
-        cut = {p: m.groups() for p in pieces if (m := _MARKS.fullmatch(p))}
-        wanted = list({lead + w for p in pieces for w in (cut[p][:1] if p in cut else (p,)) if w not in known}
-                      | {marks for _, marks in cut.values() if marks not in self.known[""]})
-        ids = {w: array("I", e.ids).tobytes()
-               for w, e in zip(wanted, self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False))}
-        out = {p: ids[lead + p] for p in pieces if p not in cut}
-        for piece, (word, marks) in cut.items():
-            for before, w in ((lead, word), ("", marks)):
-                if before + w in ids:
-                    self.known[before][w] = ids[before + w]
-            out[piece] = self.known[lead][word] + self.known[""][marks]
-        return out
+        self.model = self.tokenizer.model
+        self.spelling = _Spelling(self.tokenizer)
+        # Whether words of letters go to the model whole, as these do; else every piece takes the whole way.
+        self.direct = self.tokenizer.pre_tokenizer is not None and all(
+            self._word(lead + w) == self._whole(lead + w) for lead in self.known for w in ("Straße", "ÉCLAIR", "qzxvother", "Σας"))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, text: str) -> bytes:
+        spelt = text.translate(self.spelling)
+        return self._whole(text) if "\n" in spelt else array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+
+    def _part(self, lead: str, part: str) -> bytes:
+        ids = self.known[lead].get(part)
+        if ids is None:
+            # Letters up to Cyrillic never join with their neighbours when a text is normalised.
+            plain = self.direct and part.isalpha() and max(part) < "\u0500"
+            ids = self._word(lead + part) if plain else self._whole(lead + part)
+            if len(part) <= 64:
+                self.known[lead][part] = ids
+        return ids
+
+    def _new(self, lead: str, piece: str) -> bytes:
+        cut = None if piece.isalpha() else _PARTS.fullmatch(piece)
+        if not cut:
+            return self._part(lead, piece)
+        return self._part(lead, cut[1]) + b"".join(self._part("", part) for part in cut.groups()[1:] if part)
 
     def _join(self, lead: str, pieces: list[str]) -> bytes:
-        found = list(map(self.known[lead].get, pieces))
+        known = self.known[lead]
+        found = list(map(known.get, pieces))
         if None in found:
             if sum(map(len, self.known.values())) > self.capacity:
                 self.known = {"": {}, " ": {}}
-            new = self._new(lead, {p for p, ids in zip(pieces, found) if ids is None})
-            self.known[lead].update((p, ids) for p, ids in new.items() if len(p) <= 64)
-            found = [new[p] if ids is None else ids for p, ids in zip(pieces, found)]
+                known = self.known[lead]
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = pieces[i]
+                    found[i] = ids = known.get(piece) or self._new(lead, piece)
+                    if len(piece) <= 64:
+                        known[piece] = ids
         return b"".join(found)
 
     def _encode(self, text: str) -> bytes:
