@@ -17,7 +17,9 @@ _INSIDE = re.compile(f"[{_SPACE}] [{_SPACE}]")
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 # Nor does one that splits between letters, punctuation and line feeds join ids across those.
-_PARTS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)(?:(\n)([^\W\d_]+))?")
+# The letters here are Latin ones that stay letters when a text is normalised.
+_LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ʯ]+"
+_PARTS = re.compile(rf"({_LATIN})([!-/:-@\[-`{{-~]+)(?:(\n)({_LATIN}))?")
 #: Characters of a text that are taken apart at once.
 _SPAN = 1 << 20
 

@@ -23,7 +23,7 @@ def whole(name):
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_the_whole_text(name):
     encode, plain = tokens.Encoder(tokens.tokenizer_path(name), capacity=50), whole(name)
-    bits = ["a", "B", "é", "İ", "Ж", "ǅ", "ᄀ", "ᅡ", "ệ", "don't", "'s", ".", ",", " ", "  ", "\n", "\t", " ", "\x1c", "́", "²", "3", "_", "!", "ﬁ", "Σ", "漢",
+    bits = ["a", "B", "é", "İ", "Ж", "ǅ", "ᄀ", "ᅡ", "ệ", "\u0958", "ng", "don't", "'s", ".", ",", " ", "  ", "\n", "\t", " ", "\x1c", "́", "²", "3", "_", "!", "ﬁ", "Σ", "漢",
             "　", "<|endoftext|>", "\x00"]
 
     @settings(max_examples=3000, deadline=None)
