@@ -58,23 +58,27 @@ class Encoder:
         self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self.model = self.tokenizer.model
         self.spelling = _Spelling(self.tokenizer)
+        splits = self.tokenizer.pre_tokenizer is not None
+        self.before = {"": "", " ": " ".translate(self.spelling) if splits else " "}
         # Whether words of letters go to the model whole, as these do; else every piece takes the whole way.
-        self.direct = self.tokenizer.pre_tokenizer is not None and all(
-            self._word(lead + w) == self._whole(lead + w) for lead in self.known for w in ("Straße", "ÉCLAIR", "qzxvother", "Σας"))
+        self.direct = splits and all(
+            self._word(lead, w) == self._whole(lead + w) for lead in self.known for w in ("Straße", "ÉCLAIR", "qzxvother", "Σας"))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, text: str) -> bytes:
-        spelt = text.translate(self.spelling)
-        return self._whole(text) if "\n" in spelt else array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+    def _word(self, lead: str, word: str) -> bytes:
+        spelt = word.translate(self.spelling)
+        if "\n" in spelt:
+            return self._whole(lead + word)
+        return array("I", [t.id for t in self.model.tokenize(self.before[lead] + spelt)]).tobytes()
 
     def _part(self, lead: str, part: str) -> bytes:
         ids = self.known[lead].get(part)
         if ids is None:
             # Letters up to Cyrillic never join with their neighbours when a text is normalised.
-            plain = self.direct and part.isalpha() and max(part) < "\u0500"
-            ids = self._word(lead + part) if plain else self._whole(lead + part)
+            plain = self.direct and part.isalpha() and (part.isascii() or max(part) < "\u0500")
+            ids = self._word(lead, part) if plain else self._whole(lead + part)
             if len(part) <= 64:
                 self.known[lead][part] = ids
         return ids
