@@ -42,6 +42,19 @@ class _Spelling(dict):
         return self[code]
 
 
+class _Known(dict):
+    """Ids of the pieces seen after ``lead``; those of a new piece are found when it is looked up."""
+
+    def __init__(self, encoder: Encoder, lead: str):
+        self.encoder, self.lead = encoder, lead
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encoder.new(self.lead, piece)
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Ids of texts, remembering the ids of the pieces seen before.
 
@@ -55,7 +68,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.capacity = capacity
         #: By what stands before the pieces: nothing or a space.
-        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+        self.known = {lead: _Known(self, lead) for lead in ("", " ")}
         self.model = self.tokenizer.model
         self.spelling = _Spelling(self.tokenizer)
         splits = self.tokenizer.pre_tokenizer is not None
@@ -73,36 +86,22 @@ class Encoder:
             return self._whole(lead + word)
         return array("I", [t.id for t in self.model.tokenize(self.before[lead] + spelt)]).tobytes()
 
-    def _part(self, lead: str, part: str) -> bytes:
-        ids = self.known[lead].get(part)
-        if ids is None:
-            # Letters up to Cyrillic never join with their neighbours when a text is normalised.
-            plain = self.direct and part.isalpha() and (part.isascii() or max(part) < "\u0500")
-            ids = self._word(lead, part) if plain else self._whole(lead + part)
-            if len(part) <= 64:
-                self.known[lead][part] = ids
-        return ids
-
-    def _new(self, lead: str, piece: str) -> bytes:
-        cut = None if piece.isalpha() else _PARTS.fullmatch(piece)
+    def new(self, lead: str, piece: str) -> bytes:
+        """The ids of a piece that isn't known yet."""
+        # Letters up to Cyrillic never join with their neighbours when a text is normalised.
+        if self.direct and piece.isalpha() and (piece.isascii() or max(piece) < "\u0500"):
+            return self._word(lead, piece)
+        cut = _PARTS.fullmatch(piece)
         if not cut:
-            return self._part(lead, piece)
-        return self._part(lead, cut[1]) + b"".join(self._part("", part) for part in cut.groups()[1:] if part)
+            return self._whole(lead + piece)
+        word, *rest = cut.groups()
+        return self.known[lead][word] + b"".join([self.known[""][part] for part in rest if part])
 
     def _join(self, lead: str, pieces: list[str]) -> bytes:
-        known = self.known[lead]
-        found = list(map(known.get, pieces))
-        if None in found:
-            if sum(map(len, self.known.values())) > self.capacity:
-                self.known = {"": {}, " ": {}}
-                known = self.known[lead]
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i]
-                    found[i] = ids = known.get(piece) or self._new(lead, piece)
-                    if len(piece) <= 64:
-                        known[piece] = ids
-        return b"".join(found)
+        if sum(map(len, self.known.values())) > self.capacity:
+            for known in self.known.values():
+                known.clear()
+        return b"".join(map(self.known[lead].__getitem__, pieces))
 
     def _encode(self, text: str) -> bytes:
         if _INSIDE.search(text):
