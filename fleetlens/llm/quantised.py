@@ -2,7 +2,8 @@
 
 Rotations are learnt that bring the vectors close to the corners of a cube, so
 that the signs make balanced codes. Slices of the codes are the keys of several
-hash tables; vectors that share a key in any table are compared exactly.
+hash tables; vectors that share a key in any table are compared exactly. Longer
+keys part more close pairs, so there are more tables then.
 """
 
 from __future__ import annotations
@@ -18,38 +19,48 @@ from fleetlens.llm.common import stored, table
 from fleetlens.llm.components import components
 from fleetlens.llm.vectors import matrix, sample, unit, usable
 
-#: Hash tables, and the bits of code that each has its key from.
-TABLES, SLICE = 16, 16
+#: Bits of the longest key, and the share of pairs at the least cosine that may meet in no table.
+LONGEST_KEY, MISSED = 16, 0.001
 #: Vectors drawn to learn the rotations.
 FIT_ROWS = 20_000
 #: Vectors of one key that are compared in one block with as many others.
 BLOCK = 1024
 
 
-def learn_rotations(x: np.ndarray, rounds: int = 30, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of ``x`` and directions whose signs are the code, by iterative quantisation.
+def tables_needed(bits: int, least: float) -> int:
+    """Tables in which all but ``MISSED`` of the pairs at cosine ``least`` share a key of ``bits`` bits at least once.
 
-    As many rotations are learnt, from different starts, as the tables need bits.
+    A plane through the origin parts two vectors with a chance in proportion to their angle.
+    """
+    shared = (1 - np.arccos(least) / np.pi) ** bits
+    return max(1, int(np.ceil(np.log(MISSED) / np.log1p(-min(shared, 0.999)))))
+
+
+def learn_rotations(x: np.ndarray, bits: int, rounds: int = 30, seed: int = 3) -> np.ndarray:
+    """``bits`` directions whose signs are the code, by iterative quantisation.
+
+    As many rotations are learnt, from different starts, as it takes.
     """
     rng = np.random.default_rng(seed)
-    mean = x.mean(0)
-    x = x - mean
+    x = x - x.mean(0)
     size = x.shape[1]
     parts = []
-    for _ in range(-(-TABLES * SLICE // size)):
+    for _ in range(-(-bits // size)):
         turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
         for _ in range(rounds):
             corners = np.where(x @ turn >= 0, 1.0, -1.0)
             left, _, right = np.linalg.svd(x.T @ corners)
             turn = left @ right
         parts.append(turn)
-    return mean, np.concatenate(parts, axis=1)[:, :TABLES * SLICE]
+    return np.concatenate(parts, axis=1)[:, :bits]
+
 
+def table_keys(x: np.ndarray, turns: np.ndarray, bits: int) -> np.ndarray:
+    """The key of every vector in every table: the next ``bits`` bits of the code.
 
-def table_keys(x: np.ndarray, mean: np.ndarray, turns: np.ndarray, bits: int) -> np.ndarray:
-    """The key of every vector in every table: the first ``bits`` bits of the table's slice."""
-    code = ((x - mean) @ turns >= 0).reshape(len(x), TABLES, SLICE)[:, :, :bits]
-    return code @ (1 << np.arange(bits))
+    Signs are taken from the origin and not from the mean: seen from there, close vectors may stand far apart.
+    """
+    return (x @ turns >= 0).reshape(len(x), -1, bits) @ (1 << np.arange(bits))
 
 
 def compare(x: np.ndarray, keys: np.ndarray, copies: np.ndarray, table_no: int, side: np.ndarray | None,
@@ -63,8 +74,9 @@ def compare(x: np.ndarray, keys: np.ndarray, copies: np.ndarray, table_no: int,
     if side is not None:
         hit &= side[:, None] != side
     a, b = np.nonzero(hit)
-    fresh = ~(keys[a, :table_no] == keys[b, :table_no]).any(1)
-    a, b = a[fresh], b[fresh]
+    for earlier in range(table_no):
+        fresh = keys[a, earlier] != keys[b, earlier]
+        a, b = a[fresh], b[fresh]
     links = np.bincount(a, copies[b], len(x)) + np.bincount(b, copies[a], len(x))
     group = np.arange(len(x))
     while True:
@@ -90,12 +102,14 @@ def _whole_blocks(batches: Iterator[pd.DataFrame], block: list[str]) -> Iterator
         yield held
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.9, bits: int | None = None) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors`` (vec_id, embedding).
 
     Two vectors link when they are found in one table and their cosine is at
     least ``least``. Equal vectors are compared once and counted as often as
-    they occur. Rows that :func:`usable` leaves out link with nothing.
+    they occur. Rows that :func:`usable` leaves out link with nothing. Keys have
+    ``bits`` bits, by default more for larger tables; that changes the work, not
+    the share of links found.
     """
     distinct = (usable(vectors).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
                 .withColumn("node", F.monotonically_increasing_id()))
@@ -103,13 +117,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     count = distinct.count()
     block = ["table", "key", "low", "high"]
     # Keys grow with the table, so that those sharing one by chance stay few.
-    bits = min(SLICE, max(4, count.bit_length() - 4))
-    fitted = learn_rotations(sample(distinct, FIT_ROWS)) if count else None
+    bits = bits or min(LONGEST_KEY, max(4, count.bit_length() - 8))
+    turns = learn_rotations(sample(distinct, FIT_ROWS), bits * tables_needed(bits, least)) if count else None
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                batch["keys"] = list(table_keys(unit(matrix(batch["embedding"])), *fitted, bits))
+                batch["keys"] = list(table_keys(unit(matrix(batch["embedding"])), turns, bits))
                 yield batch
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +145,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     kind = distinct.schema["embedding"].dataType.simpleString()
     coded = stored(distinct.select("node", "copies", "embedding").mapInPandas(
         code, f"node long, copies long, embedding {kind}, keys array<int>"), "coded-vectors")
-    # At most TABLES * 2 ** SLICE rows.
+    # At most one row for each key of each table.
     crowded = (coded.select(F.posexplode("keys").alias("table", "key")).groupBy("table", "key").count()
                .where(F.col("count") > BLOCK).select("table", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts")))
     listed = (coded.select("*", F.posexplode("keys").alias("table", "key"))

@@ -70,3 +70,15 @@ def test_links_are_those_of_brute_force(spark, monkeypatch, made_up, block):
     assert (found <= links.sum(1)).all() and found.sum() >= 0.95 * links.sum()
     assert (got["component_id"].to_numpy() == group).mean() > 0.97
     assert quantised.near_vectors(frame(spark, made_up).limit(0)).count() == 0
+
+
+def test_close_pairs_are_found_by_the_longest_keys(spark):
+    rng = np.random.default_rng(8)
+    x, away = rng.normal(size=(2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away -= (away * x).sum(1)[:, None] * x
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    pairs = np.concatenate([x, 0.905 * x + (1 - 0.905 ** 2) ** 0.5 * away])
+    got = quantised.near_vectors(frame(spark, pairs, odd=False), bits=quantised.LONGEST_KEY).toPandas()
+    assert got["n_links"].max() == 1 and got["n_links"].mean() >= 0.99
+    assert got["kept"].sum() == 3000 - got["n_links"].sum() / 2
