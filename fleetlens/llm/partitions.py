@@ -149,7 +149,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     searches once, with the smallest of its vectors.
     """
     rows = stored(usable(vectors), "vectors")
-    drawn = sample(rows, FIT_ROWS)
+    # Copies find each other in one partition, so a vector counts once in what the router learns.
+    drawn = sample(rows.select("embedding").distinct(), FIT_ROWS)
     asked = usable(queries, drawn.shape[1]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     router = learn_router(drawn)
     kind = rows.schema["embedding"].dataType.simpleString()

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import partitions, quantised
 
@@ -45,6 +46,18 @@ def test_search_finds_what_brute_force_finds(spark, monkeypatch, made_up, blocks
     assert hits >= 0.9 * 5 * len(asked)
 
 
+def test_router_learns_from_every_vector_once(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(partitions, "FIT_ROWS", 300)
+    monkeypatch.setattr(partitions, "learn_router", lambda x: learnt.append(x) or partitions.Router([], 1))
+    x = np.random.default_rng(9).normal(size=(1000, 16)).astype("f4").astype(float)
+    first = frame(spark, x[:500], odd=False).orderBy(F.xxhash64("embedding")).first()["vec_id"]
+    x[500:] = x[first]
+    vectors = frame(spark, x, odd=False)
+    partitions.search(vectors, vectors.limit(1))
+    assert len(learnt[0]) == len(np.unique(learnt[0], axis=0)) == 300
+
+
 def test_search_in_few_or_no_rows(spark, made_up):
     few = frame(spark, made_up[:3])
     assert partitions.search(few, few, k=5).count() == 6
