@@ -60,14 +60,15 @@ def templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, a JSON list of the texts that its pages share, for ``pages`` (host, html)."""
     named = pages.where("host <> '' and html <> ''")
     # The page with the least hash stands for its host, so the choice doesn't depend on the order of rows.
-    chosen = (named.groupBy("host").agg(F.min(F.xxhash64("html")).alias("h"), F.count("*").alias("n"))
-              .where(F.col("n") > LEAST_PAGES).select("host", "h"))
+    mark = F.xxhash64("html").cast("string")
+    chosen = stored(named.groupBy("host").agg(F.min(mark).alias("mark"), F.count("*").alias("n"))
+                    .where(F.col("n") > LEAST_PAGES).select("host", "mark"), "page-choices")
 
     @F.pandas_udf("string")
     def outlined(html: pd.Series) -> pd.Series:
         return html.map(outline)
 
-    models = stored(named.withColumn("h", F.xxhash64("html")).join(chosen, ["host", "h"])
+    models = stored(_join_hosts(named.select("host", "html"), chosen, "mark").where(F.col("mark") == mark)
                     .groupBy("host").agg(F.min("html").alias("html"))
                     .select("host", outlined("html").alias("model")), "page-models")
 
