@@ -50,12 +50,12 @@ def log_time(ts: Column) -> Column:
 
 
 def shortest_double(x: Column) -> Column:
-    """A double as plain decimal text that reads back to the same value."""
+    """A double as the shortest plain decimal text that reads back to the same value."""
     text = x.cast("string")
     # Scientific notation (very large or very small values) is spelled out.
     spelled = F.regexp_replace(
         F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E"), spelled).otherwise(text)
+    return F.regexp_replace(F.when(text.contains("E"), spelled).otherwise(text), r"\.0$", "")
 
 
 # Line layouts of the legacy watchers, oldest first:

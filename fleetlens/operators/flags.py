@@ -45,16 +45,8 @@ def _islands(reads: DataFrame) -> DataFrame:
     return running_count(reads, ["host"], "ts", [F.col("value")], ~F.col("deploying"), "island")
 
 
-def stale_deploy_alerts(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
-    """Alerts when a host's deploy flag stays on longer than its stale limit.
-
-    Walking a host's reads in time order with a deadline (initially before
-    every read): a non-deploying read sets deadline = ts + limit; a deploying
-    read later than the deadline alerts and sets deadline = ts + limit. The
-    deadline only depends on reads since the last non-deploying one, so the
-    walk runs per island as a fold over the island's sorted times, inside one
-    row (``aggregate``), with no Python.
-    """
+def _walked(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per host and island the times of its deploying reads, and the deadline and alerts after walking them."""
     gated = small(policy.where(F.col("deploy_gate"))
                   .select("host", F.col("stale_limit_s").cast("long").alias("_limit_s")))
     reads = deploy_reads(flag_reads).join(gated, "host")
@@ -75,12 +67,35 @@ def stale_deploy_alerts(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
                               F.struct((t + limit_us).alias("deadline"),
                                        F.concat(acc["alerts"], F.array(t)).alias("alerts")))
         .otherwise(acc))
-    return (per_island.where(F.size("_times") > 0)
+    return per_island.withColumn("_folded", folded)
+
+
+def stale_deploy_alerts(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
+    """Alerts when a host's deploy flag stays on longer than its stale limit.
+
+    Walking a host's reads in time order with a deadline (initially before
+    every read): a non-deploying read sets deadline = ts + limit; a deploying
+    read later than the deadline alerts and sets deadline = ts + limit. The
+    deadline only depends on reads since the last non-deploying one, so the
+    walk runs per island as a fold over the island's sorted times, inside one
+    row (``aggregate``), with no Python.
+    """
+    return (_walked(flag_reads, policy).where(F.size("_times") > 0)
             .select("host", F.timestamp_micros(F.col("_times")[0]).alias("deploy_start"),
-                    F.explode(folded["alerts"]).alias("_a"))
+                    F.explode("_folded.alerts").alias("_a"))
             .select("host", F.timestamp_micros("_a").alias("alert_ts"), "deploy_start"))
 
 
+def deploy_watch_state(flag_reads: DataFrame, policy: DataFrame) -> DataFrame:
+    """Where the walk of ``stale_deploy_alerts`` stands after the given reads, per host.
+
+    ``deadline_us`` is the moment after which a deploying read alerts, and
+    ``start_us`` the start of the deployment that is still on, else null.
+    """
+    last = F.max_by(F.struct(F.col("_folded.deadline").alias("deadline_us"), F.get("_times", F.lit(0)).alias("start_us")), "island")
+    return _walked(flag_reads, policy).groupBy("host").agg(last.alias("s")).select("host", "s.deadline_us", "s.start_us")
+
+
 def deploy_episodes(flag_reads: DataFrame) -> DataFrame:
     """Maximal runs of deploying reads per host, with their end (null if open)."""
     isl = _islands(deploy_reads(flag_reads))

@@ -10,7 +10,9 @@ one row per task, not one task holding all its lines.
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +161,69 @@ def breach_suspects(auth_log: DataFrame, year: int = DEFAULT_YEAR, limit: int =
             .where(F.col("n") == 0).join(hours, ["ip", "_hour"]).where(F.greatest("_most", "_here") > limit)
             .select("host", "ts", "user", "ip", (F.col("_earlier") + F.col("_here")).alias("failures"),
                     F.coalesce("_here_last", "_last").alias("last_failure")))
+
+
+def _network(text: str | None) -> tuple[int, int, bytes] | None:
+    """Family, bits and first bits of ``address`` or ``address/bits``; None for anything else."""
+    address, slash, bits = (text or "").partition("/")
+    try:
+        ip = ipaddress.ip_address(address)
+    except ValueError:
+        return None
+    most = ip.max_prefixlen
+    if "%" in address or slash and not (bits.isascii() and bits.isdigit() and int(bits) <= most):
+        return None
+    size = int(bits) if slash else most
+    return ip.version, size, (int(ip) >> most - size).to_bytes(16, "big")
+
+
+def network_bans(counts: DataFrame, bans: DataFrame, nets: DataFrame, limit: int = BAN_LIMIT) -> DataFrame:
+    """Addresses over the hourly limit, with the narrowest banned network that covers each.
+
+    An address is looked up under its first bits, once for every length that a
+    banned network has (at most 33 for IPv4 and 129 for IPv6), so the join is by equality.
+    """
+    @F.pandas_udf("version int, bits int, prefix binary")
+    def networks(texts: pd.Series) -> pd.DataFrame:
+        rows = [_network(t) or (None, None, None) for t in texts]
+        return pd.DataFrame(rows, columns=["version", "bits", "prefix"]).astype({"version": "Int32", "bits": "Int32"})
+
+    offenders = counts.where(F.col("failures") > limit).groupBy("ip").agg(F.count(F.lit(1)).alias("offense_hours"))
+    known = (nets.select("net").distinct().select("net", networks("net").alias("n")).select("net", "n.*")
+             .where("bits is not null"))
+    known = known.groupBy("version", "bits", "prefix").agg(F.min("net").alias("net"))
+    lengths = known.select("version", "bits").distinct()
+
+    @F.pandas_udf("binary")
+    def first_bits(ips: pd.Series, bits: pd.Series) -> pd.Series:
+        return pd.Series([_network(f"{ip}/{n}")[2] for ip, n in zip(ips, bits)], dtype=object)
+
+    asked = (offenders.where(~F.col("ip").contains("/")).select("ip", networks("ip").alias("n"))
+             .select("ip", "n.version").join(F.broadcast(lengths), "version")
+             .select("ip", "version", "bits", first_bits("ip", "bits").alias("prefix")))
+    best = (asked.join(known, ["version", "bits", "prefix"])
+            .groupBy("ip").agg(F.max_by("net", "bits").alias("network")))
+    banned = bans.select("ip").distinct().withColumn("_listed", F.lit(True))
+    return (offenders.join(best, "ip", "left").join(banned, "ip", "left")
+            .select("ip", "offense_hours", "network", (F.col("network").isNotNull() | F.col("_listed").isNotNull()).alias("banned")))
+
+
+#: Addresses that an hour's sketch can tell apart; it miscounts by at most 3.5 / 16384 of the hour's failures.
+SKETCHED_ADDRESSES = 12_288
+
+
+def attack_hours(failed: DataFrame) -> DataFrame:
+    """Small figures of every hour that can be added up: failures, and sketches of the addresses."""
+    return (failed.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.hll_sketch_agg("ip", 14).alias("addresses"),
+                 F.expr(f"approx_top_k_accumulate(ip, {SKETCHED_ADDRESSES})").alias("busiest")))
+
+
+def attack_spans(hours: DataFrame, spans: DataFrame, top: int = 20) -> DataFrame:
+    """Failures, distinct and busiest addresses of every span (span_start, span_end), from ``attack_hours`` alone."""
+    inside = (F.col("hour_start") >= F.col("span_start")) & (F.col("hour_start") < F.col("span_end"))
+    merged = (hours.join(F.broadcast(spans.distinct()), inside).groupBy("span_start", "span_end")
+              .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias("distinct_ips"),
+                   F.expr(f"approx_top_k_estimate(approx_top_k_combine(busiest, {SKETCHED_ADDRESSES}), {top})").alias("found")))
+    return merged.select("span_start", "span_end", "lines", "distinct_ips", F.explode("found").alias("f")).select(
+        "span_start", "span_end", "lines", "distinct_ips", F.col("f.item").alias("ip"), F.col("f.count").alias("failures"))

@@ -11,6 +11,7 @@ from fleetlens.operators import flags as fl
 from fleetlens.operators import probes as pr
 from fleetlens.plans.common import Tables
 from fleetlens.plans.probes import ATTEMPTS_SQL, ROUNDS_SQL
+from fleetlens.sources.rawfiles import read_flag_files
 from fleetlens.sources.sinks import overwrite_partitions
 
 DEPLOY_READS_SQL = """deploy_reads AS (
@@ -57,6 +58,11 @@ FROM flag_reads
 QUALIFY row_number() OVER (PARTITION BY host, port, flag ORDER BY ts DESC, value DESC) = 1"""
 
 
+def flag_file_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of all flags, read from the flag files below ``folder``."""
+    return fl.flag_state(read_flag_files(spark, folder))
+
+
 def stale_deploy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return fl.stale_deploy_alerts(t.flag_reads, t.policy)

@@ -103,8 +103,9 @@ WHERE recipient <> ''"""
 
 
 def decisions(t: Tables) -> DataFrame:
-    rounds = pr.rounds(pr.watched_probes(t.probes, t.nodes), t.policy)
-    return rs.watchdog_decisions(rounds, t.policy, t.status_files, t.flag_reads)
+    policy = al.checked_policy(t.policy, t.nodes)
+    rounds = pr.rounds(pr.watched_probes(t.probes, t.nodes), policy)
+    return rs.watchdog_decisions(rounds, policy, t.status_files, t.flag_reads)
 
 
 def watchdog_decisions(spark: SparkSession, base_dir: str) -> DataFrame:

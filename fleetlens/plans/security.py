@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import security as sec
 from fleetlens.plans.common import Tables, latest
+from fleetlens.session import fresh_path, prepare
 from fleetlens.sources.sinks import with_day, write_batch
 
 # Failed SSH password lines with their UTC time (year 2026) and address.
@@ -149,6 +150,27 @@ def ban_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return sec.ban_gaps(sec.failed_login_counts(sec.failed_logins(t.auth_log)), t.bans)
 
 
+def network_bans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses over the failure limit, and whether a ban of them or of their network is in force."""
+    t = Tables(spark, base_dir)
+    return sec.network_bans(sec.failed_login_counts(sec.failed_logins(t.auth_log)), t.bans, t.ban_nets)
+
+
+def store_attack_hours(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Store each hour's attack figures; later questions about any span need only these."""
+    sec.attack_hours(sec.failed_logins(Tables(spark, base_dir).auth_log).where("ts is not null")).write.mode("overwrite").parquet(path)
+
+
+def attack_span_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every day with an attack, the figures of the seven days that end with it."""
+    prepare(spark)
+    path = fresh_path(spark, "attack-hours")
+    store_attack_hours(spark, base_dir, path)
+    hours = spark.read.parquet(path)
+    end = F.date_trunc("day", "hour_start") + F.expr("INTERVAL 1 DAY")
+    return sec.attack_spans(hours, hours.select((end - F.expr("INTERVAL 7 DAYS")).alias("span_start"), end.alias("span_end")))
+
+
 def attacker_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return sec.attacker_profile(auth_log_load(spark, base_dir))
 
@@ -204,4 +226,6 @@ JOBS = (
     "heavy_hitter_addresses",
     "bastion_daily_summary",
     "breach_suspects",
+    "network_bans",
+    "attack_span_figures",
 )

@@ -87,6 +87,7 @@ RESTART_LISTINGS = _schema(
     ("taken_at", TimestampType()), ("line_no", IntegerType()), ("value", StringType()),
 )
 
+BAN_NETS = _schema(("net", StringType()), ("added_at", TimestampType()))
 BANS = _schema(("ip", StringType()), ("rule", StringType()), ("added_at", TimestampType()))
 
 TABLES: dict[str, StructType] = {
@@ -103,6 +104,7 @@ TABLES: dict[str, StructType] = {
     "restart_attempts": RESTART_ATTEMPTS,
     "restart_listings": RESTART_LISTINGS,
     "bans": BANS,
+    "ban_nets": BAN_NETS,
 }
 
 # Outcome names a probe attempt can have, in the order the watchers test them.

@@ -5,6 +5,7 @@ Files lie below one folder per source, in folders that tell whose they are:
     probe_log/host=HOST/path=PATH/...
     auth_log/host=HOST/...
     status_files/host=HOST/port=PORT/snapshot_ts=TIME/...
+    flags/host=HOST/port=PORT/flag=FLAG/...      (port= for flags of a host)
 
 Special characters of the values are percent-encoded; times are UTC.
 """
@@ -39,6 +40,22 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
         _owner(path, "snapshot_ts").cast("timestamp").alias("snapshot_ts"), "value")
 
 
+def read_flag_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flag file as a flag read: host, port, flag, its whole text, and as ``ts`` the time it was changed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(
+        F.col("path").alias("file"), F.col("modificationTime").alias("ts"), F.decode("content", "UTF-8").alias("value"))
+    # Table readers pass over empty files. They are few, so their times are asked for one by one.
+    empty = [name for name, text in spark.sparkContext.wholeTextFiles(f"{folder}/*/*/*")
+             .filter(lambda f: not f[1]).collect()]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    times = [(name, system.getFileStatus(path(name)).getModificationTime(), "") for name in empty]
+    files = files.union(spark.createDataFrame(times, "file string, ms long, value string")
+                        .select("file", F.timestamp_millis("ms"), "value"))
+    return files.select(_owner(F.col("file"), "host").alias("host"), _owner(F.col("file"), "port").try_cast("int").alias("port"),
+                        _owner(F.col("file"), "flag").alias("flag"), F.date_trunc("millisecond", "ts").alias("ts"), "value")
+
+
 def load_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """All log lines and status dumps below ``base_dir`` in one table for the parsers."""
     sources = {

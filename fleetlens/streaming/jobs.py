@@ -16,6 +16,7 @@ midnight is combined when the sink is read.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -34,10 +35,10 @@ from pyspark.sql.types import (
 
 from fleetlens.functions import authlog as A
 from fleetlens.functions.status import pool_blocks, saturation_score
-from fleetlens.functions.text import hour_start
+from fleetlens.functions.text import hour_start, ts_lit
 from fleetlens.operators import probelog as plog
 from fleetlens.operators import security as sec
-from fleetlens.operators.flags import is_deploying
+from fleetlens.operators.flags import deploy_watch_state, is_deploying
 from fleetlens.operators.joins import small
 from fleetlens.operators.sessions import STUCK_SECONDS, stuck_rows
 from fleetlens.plans import security as plan_sec
@@ -45,7 +46,7 @@ from fleetlens.plans.common import Tables
 from fleetlens.plans.probes import ATTEMPTS_SQL, ROUNDS_SQL
 from fleetlens.schemas import TABLES
 from fleetlens.session import fresh_path, prepare
-from fleetlens.sources.sinks import merge_into, with_day
+from fleetlens.sources.sinks import merge_into, with_day, write_batch
 from fleetlens.sources.tables import table_path
 from fleetlens.streaming.io import (
     KeyedUpdates,
@@ -139,7 +140,7 @@ def start_round_timeouts(probe_stream: DataFrame, policy: DataFrame, out: str,
     across micro-batches without a separate de-duplication state.
     """
     data, ckpt = _paths(out)
-    pol = F.broadcast(policy.select("host", "counted", "need_timeouts"))
+    pol = small(policy.select("host", "counted", "need_timeouts"))
     counts = F.array_contains(F.col("counted"), F.col("outcome")) & (F.col("outcome") != "ok")
     rounds = (probe_stream.join(pol, "host")
               .withWatermark("ts", lateness)
@@ -188,6 +189,9 @@ ROUND_PART_SCHEMA = StructType([
 ])
 
 
+RESTART_HOUR_SCHEMA = "host string, port int, hour_start timestamp, day date, batch string"
+
+
 def start_restart_decisions(rounds_out: str, out: str, available_now=True):
     """The hour of every due round, following the round sink.
 
@@ -197,23 +201,29 @@ def start_restart_decisions(rounds_out: str, out: str, available_now=True):
     """
     data, ckpt = _paths(out)
     spark = SparkSession.getActiveSession()
+    # An empty table to begin with, so that the first batch can look at it too.
+    spark.createDataFrame([], "host string, port int, hour_start timestamp").write.mode("append").parquet(data)
     parts = spark.readStream.schema(ROUND_PART_SCHEMA).parquet(_paths(rounds_out)[0])
-    sink = KeyedUpdates(data, ["round_id"])
+    hours = ["host", "port", "hour_start"]
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
         first = batch.agg(F.min(F.unix_micros("window_start"))).first()[0]
         if first is None:
             return
         rounds = read_round_timeouts(spark, rounds_out, first - DAY_US)
-        sink.write_batch(rounds.where("due").join(batch.select("round_id").distinct(), "round_id", "left_semi")
-                         .select("round_id", "host", "port", hour_start(F.col("round_ts")).alias("hour_start")), epoch_id)
+        due = (rounds.where("due").join(batch.select("round_id").distinct(), "round_id", "left_semi")
+               .select("host", "port", hour_start(F.col("round_ts")).alias("hour_start")).distinct())
+        # An hour is emitted once: those of the same days that other batches wrote are left out.
+        told = (spark.read.schema(RESTART_HOUR_SCHEMA).parquet(data)
+                .where((F.col("day") >= F.to_date(F.timestamp_micros(F.lit(first - DAY_US)))) & (F.col("batch") != str(epoch_id))))
+        write_batch(with_day(due.join(told, hours, "left_anti"), "hour_start"), data, ["day"], str(epoch_id))
 
     return run_foreach_batch(parts, decide, ckpt, "append", available_now)
 
 
 def read_restart_decisions(spark: SparkSession, out: str) -> DataFrame:
     """(node, hour) once for every hour holding a due round."""
-    return KeyedUpdates(_paths(out)[0], ["round_id"]).read(spark).select("host", "port", "hour_start").distinct()
+    return spark.read.schema(RESTART_HOUR_SCHEMA).parquet(_paths(out)[0]).select("host", "port", "hour_start")
 
 
 def stream_restart_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,9 +279,13 @@ def _stale_walk(lateness_us: int):
     replace the earlier ones of the same stretch when the sink is read.
     """
     def step(key, batches, state: GroupState):
-        deadline, start, settled, walk, *kept = state.get if state.exists else (
-            NO_DEADLINE, None, NO_DEADLINE, 0, [], [], [], [])
-        new = pd.concat([pd.DataFrame(dict(zip(READ_COLUMNS, kept))), *[b[READ_COLUMNS] for b in batches if len(b)]])
+        arrived = pd.concat(list(batches))
+        if state.exists:
+            deadline, start, settled, walk, *kept = state.get
+        else:
+            deadline, start = (None if pd.isna(v) else int(v) for v in arrived[["deadline_us", "start_us"]].iloc[0])
+            settled, walk, kept = NO_DEADLINE, 0, [[], [], [], []]
+        new = pd.concat([pd.DataFrame(dict(zip(READ_COLUMNS, kept))), arrived[READ_COLUMNS]])
         on_time = new[new["ts_us"] > settled].sort_values(["ts_us", "value"], kind="mergesort").astype(
             {"ts_us": int, "deploying": int, "limit_s": int})
         alerts = _walk(on_time, deadline, start)[0]
@@ -292,9 +306,12 @@ def _stale_walk(lateness_us: int):
 
 
 def start_stale_deploys(flag_stream: DataFrame, policy: DataFrame, out: str, available_now=True,
-                        lateness_s: int = 86_400):
+                        lateness_s: int = 86_400, history: DataFrame | None = None):
     """Per-host deadline walk with ``applyInPandasWithState``.
 
+    ``history`` holds flag reads from before the stream, if any. Each host's
+    walk goes on from them, so a deployment under way keeps its start and its
+    deadline. Pass the same history when the stream is started again.
     Reads may arrive up to ``lateness_s`` behind the host's newest one; later
     ones are dropped and counted.
     """
@@ -305,6 +322,11 @@ def start_stale_deploys(flag_stream: DataFrame, policy: DataFrame, out: str, ava
              .select("host", F.unix_micros("ts").alias("ts_us"), "value",
                      is_deploying(F.col("value")).cast("long").alias("deploying"),
                      F.col("limit_s").cast("long").alias("limit_s")))
+    if history is None:
+        reads = reads.withColumns({"deadline_us": F.lit(NO_DEADLINE), "start_us": F.lit(None).cast("long")})
+    else:
+        reads = (reads.join(small(deploy_watch_state(history, policy)), "host", "left")
+                 .withColumn("deadline_us", F.coalesce("deadline_us", F.lit(NO_DEADLINE))))
     alerts = reads.groupBy("host").applyInPandasWithState(
         _stale_walk(lateness_s * 1_000_000), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return run_append_files(alerts, data, ckpt, None, available_now)
@@ -333,6 +355,18 @@ def stream_stale_deploys(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_stale_deploys(spark, out)
 
 
+def deploy_takeover_from(spark: SparkSession, base_dir: str, start: dt.datetime) -> DataFrame:
+    """Stale-deploy alerts from ``start`` on, by a stream that takes over from the reads stored before."""
+    t, out = Tables(spark, base_dir), fresh_path(spark, "stream-takeover")
+    reads = stream_table(spark, table_path(base_dir, "flag_reads"), "flag_reads").where(F.col("ts") >= ts_lit(start))
+    finish(start_stale_deploys(reads, t.policy, out, history=t.flag_reads.where(F.col("ts") < ts_lit(start))))
+    return read_stale_deploys(spark, out)
+
+
+def stream_deploy_takeover(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deploy_takeover_from(spark, base_dir, dt.datetime(2026, 5, 11))
+
+
 # -------------------------------------------------------- probe log archive
 def start_probe_log_archive(line_stream: DataFrame, out: str, available_now=True):
     """Parsed probe rows appended by host and day; other nonempty lines to quarantine."""
