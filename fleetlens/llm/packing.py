@@ -61,16 +61,18 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed by their ``length`` (1 to ``size``).
 
     Other columns pass through. Ranks within a length are counted per input
-    task and then shifted, so no task sees all pieces of a frequent length.
+    task and then shifted, so no task sees all pieces of a frequent length. They
+    follow row numbers that are stored with the pieces, so a task that runs
+    again gives the same places.
     """
     rows = stored(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"),
-                                F.spark_partition_id().alias("task")), "pieces")
+                                F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("nth")), "pieces")
     by_task = rows.groupBy("length", "task").agg(F.count("*").alias("n"))
     shifts = by_task.withColumn("shift", F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = rows.sparkSession.createDataFrame(
         plan_slots(counts, size), "length long, rank long, n long, first long, each long, start long")
-    order = Window.partitionBy("length", "task").orderBy(F.lit(0))
+    order = Window.partitionBy("length", "task").orderBy("nth")
     ranked = (rows.withColumn("at", F.row_number().over(order) - 1)
               .join(shifts.drop("n"), ["length", "task"]).withColumn("at", F.col("at") + F.col("shift")))
     inside = (F.col("at") >= F.col("rank")) & (F.col("at") < F.col("rank") + F.col("n"))
@@ -109,11 +111,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
             .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
-def packed(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+def packed(docs: DataFrame, folder: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids.
+
+    ``with_ids`` adds the ids themselves, as :func:`sequences` needs them. A
+    null or empty text is a piece with only the end id; repeated rows are
+    packed as often as they occur; without rows there are no sequences.
+    """
     pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json", folder), end_id=1)
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(checked)
+    ids = ["ids"] if with_ids else []
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids))
+
+
+def sequences(pieces: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids`` of whole sequences, little-endian unsigned 32-bit integers, from packed pieces."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    return (pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+            .select("sequence_id", F.aggregate("parts", F.lit(b""), lambda got, part: F.concat(got, part["ids"])).alias("ids")))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

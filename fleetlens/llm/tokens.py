@@ -65,7 +65,8 @@ class Encoder:
     def __init__(self, path: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts of the tokenizer's special tokens, which stand for their ids wherever they occur.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.capacity = capacity
         #: By what stands before the pieces: nothing or a space.
         self.known = {lead: _Known(self, lead) for lead in ("", " ")}
@@ -112,6 +113,8 @@ class Encoder:
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
         text = text or ""
+        if any(token in text for token in self.special):
+            return self._whole(text)
         if len(text) <= _SPAN:
             return self._encode(text)
         out, at = [], 0

@@ -9,14 +9,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetlens.llm import tokens
-from fleetlens.llm.packing import pack, packed, plan_slots
+from fleetlens.llm.packing import pack, packed, plan_slots, sequences
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
 def whole(name):
     t = Tokenizer.from_file(tokens.tokenizer_path(name))
-    t.encode_special_tokens = True
     return lambda text: b"".join(i.to_bytes(4, "little") for i in t.encode(text, add_special_tokens=False).ids)
 
 
@@ -24,7 +23,7 @@ def whole(name):
 def test_pieces_give_the_ids_of_the_whole_text(name):
     encode, plain = tokens.Encoder(tokens.tokenizer_path(name), capacity=50), whole(name)
     bits = ["a", "B", "é", "İ", "Ж", "ǅ", "ᄀ", "ᅡ", "ệ", "\u0958", "ng", "don't", "'s", ".", ",", " ", "  ", "\n", "\t", " ", "\x1c", "́", "²", "3", "_", "!", "ﬁ", "Σ", "漢",
-            "　", "<|endoftext|>", "\x00"]
+            "　", "<|endoftext|>", "<|startoftext|>", "\x00"]
 
     @settings(max_examples=3000, deadline=None)
     @given(st.lists(st.sampled_from(bits), max_size=12).map("".join))
@@ -76,6 +75,18 @@ def test_packed_documents(spark):
     assert packed(docs.limit(0)).count() == 0
 
 
+def test_sequences_hold_every_token(spark):
+    docs = spark.createDataFrame([(i, "tree stone " * (i * 40)) for i in range(60)] + [(99, None)], "doc_id long, text string")
+    pieces = packed(docs, with_ids=True)
+    whole_ids = {r.sequence_id: bytes(r.ids) for r in sequences(pieces).collect()}
+    encode, rebuilt = whole(FILES[1]), {}
+    for r in pieces.orderBy("doc_id", "piece").collect():
+        part = whole_ids[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+        rebuilt[r.doc_id] = rebuilt.get(r.doc_id, b"") + part
+    assert rebuilt == {r.doc_id: encode(r.text or "") + (1).to_bytes(4, "little") for r in docs.collect()}
+    assert max(map(len, whole_ids.values())) <= 4 * 4096
+
+
 def test_other_columns_pass_through(spark):
     pieces = spark.createDataFrame([(3, "a", 9), (3, "b", 9), (2, None, None)], "length int, task string, row int")
     out = pack(pieces, 6)
