@@ -29,7 +29,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed(docs)
+    return packed(docs, with_ids=True)
 
 
 STAGES = [
@@ -41,7 +41,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces."""
+    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces with their token ids.
+
+    ``fleetlens.llm.packing.sequences`` joins them into training sequences. Null
+    and empty texts are judged like others; of repeated rows one stays.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
