@@ -58,6 +58,10 @@ FROM flag_reads
 QUALIFY row_number() OVER (PARTITION BY host, port, flag ORDER BY ts DESC, value DESC) = 1"""
 
 
+# Files keep the time of their last change in milliseconds.
+FLAG_FILE_SQL = f"SELECT * REPLACE (date_trunc('milliseconds', ts) AS ts) FROM ({FLAG_STATE_LOAD_SQL})"
+
+
 def flag_file_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of all flags, read from the flag files below ``folder``."""
     return fl.flag_state(read_flag_files(spark, folder))

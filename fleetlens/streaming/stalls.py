@@ -121,3 +121,10 @@ def stream_order_stalls(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_path(spark, "stream-order-stalls")
     finish(start_order_stalls(stream_table(spark, table_path(base_dir, "ingest_rows"), "ingest_rows"), out))
     return read_order_stalls(spark, out)
+
+
+ORDER_STALLS_SQL = """
+SELECT last_order_ts, last_order_ts + INTERVAL 5 MINUTE AS alert_ts FROM (
+  SELECT created_dt AS last_order_ts, lead(created_dt) OVER (ORDER BY created_dt) AS next_ts
+  FROM ingest_rows WHERE created_dt IS NOT NULL)
+WHERE next_ts - last_order_ts > INTERVAL 5 MINUTE"""

@@ -15,15 +15,8 @@ from fleetlens.streaming import stalls
 from fleetlens.streaming.io import finish, stream_table
 from test_streaming import _land, _staged
 
-GAPS_SQL = """
-SELECT last_order_ts, last_order_ts + INTERVAL 5 MINUTE FROM (
-  SELECT created_dt AS last_order_ts, lead(created_dt) OVER (ORDER BY created_dt) AS next_ts
-  FROM ingest_rows WHERE created_dt IS NOT NULL)
-WHERE next_ts - last_order_ts > INTERVAL 5 MINUTE"""
-
-
 def test_whole_table_at_once(spark, sf_dir):
-    assert assert_same(stalls.stream_order_stalls(spark, sf_dir), duck(sf_dir), GAPS_SQL) > 0
+    assert assert_same(stalls.stream_order_stalls(spark, sf_dir), duck(sf_dir), stalls.ORDER_STALLS_SQL) > 0
 
 
 def test_orders_out_of_order_across_a_stop(spark, sf_dir):
@@ -33,7 +26,7 @@ def test_orders_out_of_order_across_a_stop(spark, sf_dir):
     finish(stalls.start_order_stalls(stream_table(spark, landing, "ingest_rows", 1), out))
     _land(landing, rest)
     finish(stalls.start_order_stalls(stream_table(spark, landing, "ingest_rows", 1), out))
-    assert_same(stalls.read_order_stalls(spark, out), duck(sf_dir), GAPS_SQL)
+    assert_same(stalls.read_order_stalls(spark, out), duck(sf_dir), stalls.ORDER_STALLS_SQL)
     events = spark.read.parquet(os.path.join(out, "data"))
     assert events.groupBy("last_order_ts", "event").count().where("count > 1").count() == 0
 
