@@ -59,10 +59,10 @@ class Encoder:
     """Ids of texts, remembering the ids of the pieces seen before.
 
     Pieces repeat, so most are looked up and only new ones go to the tokenizer.
-    At ``capacity`` remembered pieces (about 200 bytes each) it starts afresh.
+    Beyond ``capacity`` remembered pieces (about 200 bytes each) it forgets some.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         #: Texts of the tokenizer's special tokens, which stand for their ids wherever they occur.
@@ -98,10 +98,22 @@ class Encoder:
         word, *rest = cut.groups()
         return self.known[lead][word] + b"".join([self.known[""][part] for part in rest if part])
 
-    def _join(self, lead: str, pieces: list[str]) -> bytes:
-        if sum(map(len, self.known.values())) > self.capacity:
+    def _size(self) -> int:
+        return sum(map(len, self.known.values()))
+
+    def _forget(self) -> None:
+        """Keep the words only, which recur more than words with punctuation; nothing when words alone fill the room."""
+        for known in self.known.values():
+            words = {piece: ids for piece, ids in known.items() if piece.isalpha()}
+            known.clear()
+            known.update(words)
+        if self._size() > self.capacity * 3 // 4:
             for known in self.known.values():
                 known.clear()
+
+    def _join(self, lead: str, pieces: list[str]) -> bytes:
+        if self._size() > self.capacity:
+            self._forget()
         return b"".join(map(self.known[lead].__getitem__, pieces))
 
     def _encode(self, text: str) -> bytes:
