@@ -15,6 +15,10 @@ Plan (backward; forward mirrors it), per key and time bucket (default a day):
 4. left rows after the key's last right bucket take the key's last right row
    (one row per key, joined by key).
 
+With ``left_moments``, steps 2 and 4 give way to one: each bucket that holds
+left rows gets the key's nearest summary from outside it. Use it when right
+rows are rare or their payload is wide, as nothing is copied into empty buckets.
+
 The left side is read once. The big window is partitioned by (key, bucket),
 so a host holding a third of all rows is still spread over as many tasks as
 it has buckets; only the per-bucket summaries (one row per key and bucket)
@@ -33,17 +37,27 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
 
 
+def _carried(per_bucket: DataFrame, wanted: DataFrame, keys: list[str], forward: bool) -> DataFrame:
+    """For each (key, bucket) of ``wanted``, the summary of the nearest earlier (forward: later) bucket that has one."""
+    order = F.col("_b").desc() if forward else F.col("_b").asc()
+    outside = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return (per_bucket.unionByName(wanted.distinct().withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_hit", F.last("_hit", ignorenulls=True).over(outside))
+            .where(F.col("_wanted") & F.col("_hit").isNotNull()).select(*keys, "_hit", "_b"))
+
+
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, right_ts: str,
               payload: dict[str, Column], *, direction: str = "backward",
               inclusive: bool = True, tiebreak: list[Column] | None = None,
-              bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+              bucket_seconds: int = DAY_SECONDS, left_moments: DataFrame | None = None) -> DataFrame:
     """Left rows with the payload of the nearest right row of the same ``by`` keys.
 
     ``payload`` maps output names to expressions over ``right``; they are null
     when no right row qualifies. ``inclusive`` decides whether a right row at
     the same instant qualifies. Among right rows at the same instant the one
     with the largest ``tiebreak`` wins (backward) or the smallest (forward).
-    With no ``by`` keys the whole table is one key.
+    With no ``by`` keys the whole table is one key. ``left_moments`` has the
+    keys and ``left_ts`` of all left rows at least, and should be cheap to read.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
@@ -53,6 +67,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
     if not by:
         left = left.withColumn("_k", F.lit(0))
         right = right.withColumn("_k", F.lit(0))
+        left_moments = left_moments and left_moments.withColumn("_k", F.lit(0))
 
     rk = F.struct(F.col(right_ts).alias("t"),
                   *[c.alias(f"k{i}") for i, c in enumerate(tiebreak)])
@@ -78,10 +93,14 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
         nxt = F.lead("_b").over(order)
         span = F.when(nxt.isNotNull(), F.sequence(F.col("_b") + 1, nxt))
         edge_agg = F.max(F.struct("_b", "_hit"))
-    carry = (per_bucket.select(*keys, "_hit", span.alias("_span"))
-             .where(F.col("_span").isNotNull())
-             .select(*keys, "_hit", F.explode("_span").alias("_b"))
-             .withColumn("_ts", F.lit(None).cast("timestamp")))
+    if left_moments is None:
+        carry = (per_bucket.select(*keys, "_hit", span.alias("_span"))
+                 .where(F.col("_span").isNotNull())
+                 .select(*keys, "_hit", F.explode("_span").alias("_b")))
+    else:
+        carry = _carried(per_bucket, left_moments.select(*keys, _bucket(F.col(left_ts), bucket_seconds).alias("_b")),
+                         keys, forward)
+    carry = carry.withColumn("_ts", F.lit(None).cast("timestamp"))
     edge = (per_bucket.groupBy(*keys).agg(edge_agg.alias("_e"))
             .select(*keys, F.col("_e._b").alias("_eb"), F.col("_e._hit").alias("_ehit")))
 
@@ -100,9 +119,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (allrows.withColumn("_found", F.last("_hit", ignorenulls=True).over(w))
              .where(F.col("_side") == left_side))
+    kept = [c for c in left.columns if c != "_k"]
+    if left_moments is not None:
+        return found.select(*kept, *[F.col("_found.v")[n].alias(n) for n in payload])
     beyond = (F.col("_b") < F.col("_eb")) if forward else (F.col("_b") > F.col("_eb"))
     best = F.coalesce(F.col("_found"), F.when(beyond, F.col("_ehit")))
     out = (found.join(edge, keys, "left").withColumn("_best", best)
-           .select(*[c for c in left.columns if c != "_k"],
-                   *[F.col("_best.v")[n].alias(n) for n in payload]))
+           .select(*kept, *[F.col("_best.v")[n].alias(n) for n in payload]))
     return out

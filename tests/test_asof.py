@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators.asof import asof_join
+from fleetlens.operators.asof import _carried, asof_join
 
 T0 = dt.datetime(2026, 5, 4)
 
@@ -33,7 +33,8 @@ def _brute(left, right, forward, inclusive):
 
 @pytest.mark.parametrize("forward", [False, True], ids=["backward", "forward"])
 @pytest.mark.parametrize("inclusive", [True, False], ids=["inclusive", "strict"])
-def test_matches_brute_force(spark, forward, inclusive):
+@pytest.mark.parametrize("moments", [False, True], ids=["all_buckets", "left_buckets"])
+def test_matches_brute_force(spark, forward, inclusive, moments):
     rng = random.Random(7 + forward * 2 + inclusive)
     # Made-up keys and times: sparse and dense keys, gaps of several buckets, equal instants.
     def ts():
@@ -45,18 +46,19 @@ def test_matches_brute_force(spark, forward, inclusive):
     rdf = spark.createDataFrame(right, "rid long, key string, rts timestamp")
     got = asof_join(ldf, rdf, ["key"], "lts", "rts", {"rid": F.col("rid")},
                     direction="forward" if forward else "backward", inclusive=inclusive,
-                    tiebreak=[F.col("rid")], bucket_seconds=3 * 3600)
+                    tiebreak=[F.col("rid")], bucket_seconds=3 * 3600, left_moments=ldf if moments else None)
     got = {r.lid: r.rid for r in got.collect()}
     assert got == _brute(left, right, forward, inclusive)
 
 
-def test_without_keys(spark):
+@pytest.mark.parametrize("moments", [False, True], ids=["all_buckets", "left_buckets"])
+def test_without_keys(spark, moments):
     left = [(i, "x", T0 + dt.timedelta(minutes=37 * i)) for i in range(50)]
     right = [(1000 + i, "x", T0 + dt.timedelta(minutes=95 * i + 3)) for i in range(20)]
     ldf = spark.createDataFrame(left, "lid long, key string, lts timestamp").drop("key")
     rdf = spark.createDataFrame(right, "rid long, key string, rts timestamp").drop("key")
     got = asof_join(ldf, rdf, [], "lts", "rts", {"rid": F.col("rid")}, inclusive=False,
-                    bucket_seconds=3600)
+                    bucket_seconds=3600, left_moments=ldf if moments else None)
     assert {r.lid: r.rid for r in got.collect()} == _brute(
         [(a, "x", c) for a, _, c in left], right, False, False)
 
@@ -75,3 +77,10 @@ def test_null_keys_never_match(spark, forward):
     out = asof_join(left, right.withColumnRenamed("ts", "rts"), ["k"], "ts", "rts",
                     {"rid": F.col("rid")}, direction="forward" if forward else "backward")
     assert {r.lid: r.rid for r in out.collect()} == {1: None, 2: 11}
+
+
+def test_years_between_right_rows_copy_nothing_into_empty_buckets(spark):
+    days = spark.range(1).select(F.explode(F.array(F.lit(0), F.lit(4000))).alias("_b"), F.lit("a").alias("k"), F.lit("x").alias("_hit"))
+    wanted = spark.createDataFrame([("a", 3999), ("a", 4000), ("a", 9000), ("a", 9000), ("b", 5), (None, 5)], "k string, _b int")
+    assert sorted(tuple(r) for r in _carried(days, wanted, ["k"], False).collect()) == [
+        ("a", "x", 3999), ("a", "x", 4000), ("a", "x", 9000)]
