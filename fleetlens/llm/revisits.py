@@ -72,7 +72,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     full = rows.where("warc_type = 'response' and status = 200")
     revisits = rows.where("warc_type = 'revisit'").drop("warc_type", "status")
     found = asof_join(revisits, full, ["canonical"], "captured_at", "captured_at",
-                      {"of": F.col("record_id"), "old": F.col("fields")}, inclusive=False, tiebreak=[F.col("record_id")])
+                      {"of": F.col("record_id"), "old": F.col("fields")}, inclusive=False, tiebreak=[F.col("record_id")],
+                      left_moments=revisits.select("canonical", "captured_at"))
     outcome = (F.when(F.col("of").isNull(), "missing")
                .when(_same_version(F.col("fields"), F.col("old")), "resolved").otherwise("changed"))
     return found.withColumn("outcome", outcome).select(
