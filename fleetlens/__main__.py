@@ -16,11 +16,11 @@ import sys
 from pyspark.sql import functions as F
 
 from fleetlens import streaming
-from fleetlens.plans import flags, health, hosts, probes, restarts, security, status
+from fleetlens.plans import flags, health, history, hosts, probes, restarts, security, status
 from fleetlens.session import build_session
 from fleetlens.sources.sinks import overwrite_partitions
 
-MODULES = (security, probes, status, flags, restarts, hosts, health)
+MODULES = (security, probes, status, flags, restarts, hosts, health, history)
 STREAM_JOBS = [name for name in streaming.__all__ if name.startswith("stream_")]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from fleetlens.plans import flags, hosts, probes, restarts, security, status
+from fleetlens.plans import flags, history, hosts, probes, restarts, security, status
 
 CASES = [
     (status.pool_status_load, status.POOL_STATUS_LOAD_SQL),
@@ -40,6 +40,11 @@ CASES = [
     (probes.host_incidents, probes.HOST_INCIDENTS_SQL),
     (restarts.restart_audit, restarts.RESTART_AUDIT_SQL),
     (security.breach_suspects, security.BREACH_SUSPECTS_SQL),
+    (history.error_catalogue, history.ERROR_CATALOGUE_SQL),
+    (history.latency_drift, history.LATENCY_DRIFT_SQL),
+    (history.policy_replay, history.POLICY_REPLAY_SQL),
+    (history.restart_effect, history.RESTART_EFFECT_SQL),
+    (history.silent_restarts, history.SILENT_RESTARTS_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
