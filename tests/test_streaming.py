@@ -136,3 +136,24 @@ def test_probe_log_archive_resume(spark, sf_dir):
     for q in jobs.start_probe_log_archive(stream_table(spark, landing, "probe_log", 1), out):
         finish(q)
     assert_same(jobs.read_probe_log_archive(spark, out), duck(sf_dir), probes.PROBE_LOG_LOAD_SQL)
+
+
+RESUMED = {
+    "ingest_pulse": ("ingest_rows", "created_dt NULLS LAST", jobs.start_ingest_pulse, jobs.read_ingest_pulse, streaming.STREAM_INGEST_PULSE_SQL),
+    "stuck_sessions": ("db_sessions", None, jobs.start_stuck_sessions, None, streaming.STREAM_STUCK_SESSIONS_SQL),
+    "queue_down": ("probes", None, jobs.start_queue_down, jobs.read_queue_down, probes.CONFIRMED_DOWN_SQL),
+    "pool_saturation": ("status_files", None, jobs.start_pool_saturation, None, status.SATURATION_SCORE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", RESUMED)
+def test_streams_resume_after_stop(spark, sf_dir, name):
+    table, order, start, read, sql = RESUMED[name]
+    landing, rest = _staged(os.path.join(sf_dir, f"{table}.parquet"), 5, 2, order)
+    out = tempfile.mkdtemp(prefix=f"{name}-")
+    policy = [spark.read.schema(POLICY).parquet(os.path.join(sf_dir, "policy.parquet"))] if name == "pool_saturation" else []
+    finish(start(stream_table(spark, landing, table, 1), *policy, out))
+    _land(landing, rest)
+    finish(start(stream_table(spark, landing, table, 1), *policy, out))
+    got = read(spark, out) if read else spark.read.parquet(os.path.join(out, "data"))
+    assert_same(got, duck(sf_dir), sql)
