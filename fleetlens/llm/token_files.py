@@ -36,6 +36,8 @@ ESCAPE = 15
 BLOCK = 1024
 #: Ends every record; eight bytes keep the next one aligned.
 MARK = "ENDBLOCK"
+#: Pieces that the encoder remembers.
+KNOWN_PIECES = 600_000
 #: A record is closed at so many ids, a file at so many records.
 RECORD_IDS, FILE_RECORDS = 1 << 16, 128
 
@@ -121,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     encoded once, and Spark's own writer commits the files on any file system.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of, end, part = encoder(tokenizer).ids, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        of, end, part = encoder(tokenizer, KNOWN_PIECES).ids, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         doc_ids, ids, held, before = [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -62,7 +62,7 @@ class Encoder:
     Beyond ``capacity`` remembered pieces (about 200 bytes each) it forgets some.
     """
 
-    def __init__(self, path: str, capacity: int = 600_000):
+    def __init__(self, path: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         #: Texts of the tokenizer's special tokens, which stand for their ids wherever they occur.
@@ -139,6 +139,6 @@ class Encoder:
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
-    """One encoder per Python process and file."""
-    return Encoder(path)
+def encoder(path: str, capacity: int = 400_000) -> Encoder:
+    """One encoder per Python process, file and capacity."""
+    return Encoder(path, capacity)
