@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import small
+from fleetlens.operators.probes import attempt_counts
 
 METRICS = ["rounds", "attempts", "ok", "due_rounds", "restarts", "gave_up", "stale_deploy_alerts"]
 
@@ -13,27 +14,19 @@ METRICS = ["rounds", "attempts", "ok", "due_rounds", "restarts", "gave_up", "sta
 def probe_days(probes: DataFrame, policy: DataFrame) -> DataFrame:
     """Per host and UTC day of a round's first attempt: rounds, attempts, ok attempts, due rounds.
 
-    Copies fold into their attempt, attempts into their round and rounds into
-    the day, three hash aggregates that all combine map-side. A round is due
-    when its counted attempts reach the host's ``need_timeouts``; hosts without
-    a policy row keep their rounds and have none due.
+    Attempts fold into their round and rounds into the day, two hash aggregates
+    that both combine map-side. A round is due when its counted attempts reach
+    the host's ``need_timeouts``; hosts without a policy row keep their rounds
+    and have none due.
     """
-    pol = small(policy.select("host", "counted", "need_timeouts"))
-    counts = F.coalesce(F.array_contains(F.col("counted"), F.col("outcome")) & (F.col("outcome") != "ok"), F.lit(False))
-    per_attempt = (probes.join(pol, "host", "left")
-                   .groupBy("host", "port", "round_id", "attempt")
-                   .agg(F.min("ts").alias("ts"),
-                        F.max((F.col("outcome") == "ok").cast("int")).alias("_ok"),
-                        F.max(counts.cast("int")).alias("_counted"),
-                        F.max("need_timeouts").alias("_need")))
-    per_round = (per_attempt.groupBy("host", "port", "round_id")
-                 .agg(F.min("ts").alias("_round_ts"), F.count(F.lit(1)).alias("_n"),
-                      F.sum(F.coalesce(F.col("_ok"), F.lit(0))).alias("_ok"),
-                      F.sum("_counted").alias("_counted"), F.max("_need").alias("_need")))
-    due = F.coalesce(F.col("_counted") >= F.col("_need"), F.lit(False))
-    return (per_round.groupBy("host", F.to_date("_round_ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("rounds"), F.sum("_n").alias("attempts"),
-                 F.sum("_ok").alias("ok"), F.count_if(due).alias("due_rounds")))
+    pol = small(policy.select("host", F.col("counted").alias("_outcomes"), "need_timeouts"))
+    counts = F.coalesce(F.array_contains(F.col("_outcomes"), F.col("outcome")) & (F.col("outcome") != "ok"), F.lit(False))
+    per_round = attempt_counts(probes.join(pol, "host", "left"), ["host", "port", "round_id"],
+                               {"ok": F.coalesce(F.col("outcome") == "ok", F.lit(False)), "counted": counts}, ts=F.min, need_timeouts=F.max)
+    due = F.coalesce(F.col("counted") >= F.col("need_timeouts"), F.lit(False))
+    return (per_round.groupBy("host", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rounds"), F.sum("attempts").alias("attempts"),
+                 F.sum("ok").alias("ok"), F.count_if(due).alias("due_rounds")))
 
 
 def restart_days(summary: DataFrame) -> DataFrame:

@@ -80,3 +80,45 @@ def test_round_policy_rules(spark):
     one = {r.round_id: (r.attempts, r.counted) for r in pr.rounds(probes, policy(["ReadTimeout"]))
            .collect()}
     assert one[1] == (2, 2)
+
+
+def _shuffled_rows(df) -> int:
+    """Rows that the shuffles of ``df`` write when it runs."""
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.select("*")
+        df.collect()
+        plans, total = [df._jdf.queryExecution().executedPlan()], 0
+        while plans:
+            plan = plans.pop()
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+            if plan.nodeName() == "Exchange":
+                total += plan.metrics().apply("shuffleRecordsWritten").value()
+        return total
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _attempts(spark, numbers, n_rounds=1):
+    t0 = dt.datetime(2026, 5, 4, 10, 0, 0)
+    rows = [("h", 9000, "api", r, n, t0, "ok" if n == 1 else "ReadTimeout", 1.0, None, t0) for r in range(n_rounds) for n in numbers]
+    return spark.createDataFrame(rows, PROBES)
+
+
+def _policy(spark):
+    return spark.createDataFrame([("h", 2, 2, ["ReadTimeout"], "none", None, None, False, False, False,
+                                   None, 6, "a@example.com", "b@example.com")], POLICY)
+
+
+def test_rounds_move_once_and_not_by_attempt(spark):
+    # A round that two tasks hold in part moves as two rows.
+    assert 50 <= _shuffled_rows(pr.rounds(_attempts(spark, [1, 2, 3, 3], 50), _policy(spark))) < 100
+
+
+def test_every_attempt_number_counts_once(spark):
+    numbers = [-1, 0, 1, 63, 64, 65, 127, 1000]
+    probes = _attempts(spark, [*numbers, *numbers])
+    row = pr.rounds(probes, _policy(spark)).first()
+    assert (row.attempts, row.counted, row.due) == (8, 7, True)
