@@ -115,6 +115,8 @@ def _policy(spark):
 def test_rounds_move_once_and_not_by_attempt(spark):
     # A round that two tasks hold in part moves as two rows.
     assert 50 <= _shuffled_rows(pr.rounds(_attempts(spark, [1, 2, 3, 3], 50), _policy(spark))) < 100
+    # The day's row of each task moves too.
+    assert _shuffled_rows(pr.node_availability_daily(_attempts(spark, [1, 2, 3, 3], 50))) < 120
 
 
 def test_every_attempt_number_counts_once(spark):
@@ -122,3 +124,5 @@ def test_every_attempt_number_counts_once(spark):
     probes = _attempts(spark, [*numbers, *numbers])
     row = pr.rounds(probes, _policy(spark)).first()
     assert (row.attempts, row.counted, row.due) == (8, 7, True)
+    row = pr.node_availability_daily(probes).first()
+    assert (row.attempts, row.ok, row.rounds) == (8, 1, 1)
