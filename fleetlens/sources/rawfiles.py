@@ -31,13 +31,19 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Every status dump as one row: host, port, snapshot_ts and its whole text.
 
     Spark's table readers pass over empty files, but an empty dump matters:
-    it says that the node gave no status.
+    it says that the node gave no status. So the texts are joined to the names
+    of all files, which the reader lists in parallel.
     """
-    files = spark.sparkContext.wholeTextFiles(f"{folder}/*/*/*", spark.sparkContext.defaultParallelism)
-    path = F.col("file")
-    return spark.createDataFrame(files, "file string, value string").select(
-        _owner(path, "host").alias("host"), _owner(path, "port").cast("int").alias("port"),
-        _owner(path, "snapshot_ts").cast("timestamp").alias("snapshot_ts"), "value")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/*/*")
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    every = DataFrame(spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark).toDF("file")
+    # Names come as URLs, in which a local path may begin with one slash or three.
+    path = F.replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), F.lit(":///"), F.lit(":/"))
+    texts = files.select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("file"),
+                         F.make_valid_utf8(F.col("content").cast("string")).alias("value"))
+    return every.select(path.alias("file")).join(texts, "file", "left").select(
+        _owner(F.col("file"), "host").alias("host"), _owner(F.col("file"), "port").cast("int").alias("port"),
+        _owner(F.col("file"), "snapshot_ts").cast("timestamp").alias("snapshot_ts"), F.coalesce("value", F.lit("")).alias("value"))
 
 
 def read_flag_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from fleetlens.operators import alerts, flags, probes, restarts, security, sessions
-from fleetlens.sources.rawfiles import load_raw_files
+from fleetlens.sources.rawfiles import load_raw_files, read_dumps
 
 T0 = dt.datetime(2026, 5, 4, 23, 50)
 
@@ -106,3 +106,16 @@ def test_raw_files_keep_every_character(spark, tmp_path):
     assert rows(load_raw_files(spark, str(tmp_path)), "*") == sorted([
         (*log, "one\r"), (*log, ""), (*log, " two "), ("auth_log", "b", None, None, None, "é"),
         ("status_files", "a+b", None, 80, ten.replace(microsecond=500_000), ""), ("status_files", "a+b", None, 81, ten, "x\n\n")], key=repr)
+
+
+def test_dumps_are_read_by_spark_alone_with_empty_ones(spark, tmp_path):
+    # Made-up dumps; a file of two bytes that are no text keeps its place.
+    for n, text in enumerate([b"", b"pool 1\n", b"", b"\xff!", "\u00e4 +%".encode()]):
+        place = tmp_path / f"host=a%2Fb+{n % 2}" / "port=80" / f"snapshot_ts=2026-05-04 10%3A00%3A0{n}"
+        place.mkdir(parents=True)
+        (place / "1.txt").write_bytes(text)
+    dumps = read_dumps(spark, str(tmp_path))
+    assert "RDD" not in dumps._jdf.queryExecution().optimizedPlan().toString()
+    found = dumps.selectExpr("host", "port", "second(snapshot_ts) AS s", "value").orderBy("s").collect()
+    assert [tuple(r) for r in found] == [("a/b+0", 80, 0, ""), ("a/b+1", 80, 1, "pool 1\n"), ("a/b+0", 80, 2, ""),
+                                         ("a/b+1", 80, 3, "\ufffd!"), ("a/b+0", 80, 4, "\u00e4 +%")]
