@@ -24,6 +24,13 @@ def test_next_rows_across_empty_days_and_equal_times(spark):
     assert rows(with_next(df, ["k"], "t", ["i"], "next"), "i", "next.i") == [(1, 2), (2, 3), (3, 4), (4, None), (5, None)]
 
 
+def test_next_rows_need_no_join_that_holds_all_rows_again(spark):
+    df = spark.createDataFrame([("a", at(0), 1), ("a", at(1500), 2), (None, at(1), 3), ("a", None, 4)], "k string, t timestamp, i int")
+    found = with_next(df, ["k"], "t", ["i"], "next")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(found, "i", "next.i") == [(1, 2), (2, None)]
+
+
 def test_errors_that_differ_in_numbers_or_traces_are_one_kind(spark):
     errors = ["port 9001 refused\n  at line 3", "port 80 refused", "port 80 refused", "Port 80 refused", "\nlost", "", None]
     made = [("h", i % 2, i, 1, at(i), "Exception", e) for i, e in enumerate(errors)]
